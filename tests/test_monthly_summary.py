@@ -1,0 +1,16 @@
+import os
+
+import pytest
+
+from ledgerflow.plans import oracle_sql, star
+from tests.conftest import data_root
+from tests.oracle import assert_same
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_monthly_summary_matches_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    df = star.monthly_summary(spark, data_dir)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        "string", "decimal(38,2)", "decimal(38,2)", "decimal(38,2)"]
+    assert_same(df, oracle_sql("monthly_summary"), data_dir)
