@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import dimensions, reports, sketches
+from ledgerflow.operators import classifier, dimensions, reports, sketches
 from ledgerflow.operators.lineage import MAX_BROADCAST_ROWS
 from ledgerflow.plans.context import Ledgers
 
@@ -56,3 +56,13 @@ def approx_active_counterparties_monthly(spark: SparkSession, data_dir: str) ->
 def invoice_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of invoice totals per month and currency."""
     return sketches.invoice_amount_quantiles(Ledgers(spark, data_dir).ventas)
+
+
+def expense_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted category for every expense that has none, learnt from labelled expenses."""
+    return classifier.fill_missing_categories(Ledgers(spark, data_dir).gastos)
+
+
+def expense_classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the expense classifier (ids divisible by 5 held out)."""
+    return classifier.holdout_accuracy(Ledgers(spark, data_dir).gastos)
