@@ -16,17 +16,32 @@ def _join(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name if "://" in base else os.path.join(base, name)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
+               spread: bool = True) -> DataFrame:
     """Read table ``name`` from ``data_dir``.
 
     ``fmt='parquet'`` reads ``<data_dir>/<name>.parquet``; ``fmt='csv'`` reads
     ``<data_dir>/<name>.csv`` (a file or a folder of parts) as text columns.
+    With ``spread``, an input that arrives in fewer splits than the session's
+    default parallelism (one large row group, one CSV file) is spread round-robin
+    over that many partitions, so parsing is not left to a single task.  Inputs
+    with enough splits are returned as read.
     """
     if fmt == "parquet":
-        return spark.read.parquet(_join(data_dir, f"{name}.parquet"))
-    if fmt == "csv":
-        return read_csv_text(spark, _join(data_dir, f"{name}.csv"))
-    raise ValueError(f"unsupported table format: {fmt}")
+        df = spark.read.parquet(_join(data_dir, f"{name}.parquet"))
+    elif fmt == "csv":
+        df = read_csv_text(spark, _join(data_dir, f"{name}.csv"))
+    else:
+        raise ValueError(f"unsupported table format: {fmt}")
+    return spread_small_splits(df) if spread else df
+
+
+def spread_small_splits(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_ledgers(spark: SparkSession, data_dir: str, names=("ventas", "gastos", "banco", "cxc"),
