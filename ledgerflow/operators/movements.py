@@ -8,7 +8,8 @@ Every text column is stripped of Unicode white space, keeping case and accents.
 
 Columns absent from an export get documented defaults (never applied to nulls
 inside a present column): ``moneda`` CRC, ``categoria`` Ingresos / Gastos,
-``estado`` Pagada, ``subtotal`` = signed ``monto``, ``impuesto`` 0, other text ''.
+``estado`` Pagada, ``subtotal`` = signed ``monto``, ``impuesto`` 0, other text
+(including the document id) ''.  Only ``fecha`` and ``monto`` are required.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ MOVEMENT_COLUMNS = (
 
 BANK_COLUMNS = ("move_id", "fecha", "descripcion", "tipo", "moneda", "monto", "recibido")
 
-SALES_REQUIRED = ("invoice_id", "fecha", "monto")
-EXPENSES_REQUIRED = ("expense_id", "fecha", "monto")
+SALES_REQUIRED = ("fecha", "monto")
+EXPENSES_REQUIRED = ("fecha", "monto")
 
 
 class MissingColumnError(ValueError):
@@ -54,7 +55,7 @@ def sales_movements(ventas: DataFrame) -> DataFrame:
         parse_iso_date("fecha").alias("fecha"),
         F.lit("Ingreso").alias("tipo"),
         F.lit("Ventas").alias("origen"),
-        strip_ws("invoice_id").alias("documento"),
+        _text(ventas, "invoice_id").alias("documento"),
         _text(ventas, "cliente").alias("entidad"),
         _text(ventas, "categoria", "Ingresos").alias("categoria"),
         _text(ventas, "producto").alias("detalle"),
@@ -75,7 +76,7 @@ def expense_movements(gastos: DataFrame) -> DataFrame:
         parse_iso_date("fecha").alias("fecha"),
         F.lit("Gasto").alias("tipo"),
         F.lit("Gastos").alias("origen"),
-        strip_ws("expense_id").alias("documento"),
+        _text(gastos, "expense_id").alias("documento"),
         _text(gastos, "proveedor").alias("entidad"),
         _text(gastos, "categoria", "Gastos").alias("categoria"),
         _text(gastos, "concepto").alias("detalle"),

@@ -57,21 +57,32 @@ def _invalid(check: Check):
     return parsed.isNull()
 
 
+def _in_gate(check: Check, gate: bool):
+    if gate and check.tabla == "cxc" and check.kind == "money":
+        return parse_iso_date("fecha_vencimiento").isNotNull()
+    return F.lit(True)
+
+
 def _require(tables: dict[str, DataFrame]) -> None:
     for check in CHECKS:
         if check.columna not in tables[check.tabla].columns:
             raise MissingColumnError(f"{check.tabla}: missing required column {check.columna}")
 
 
-def validation_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per checked column: tabla, columna, filas, invalidos, bloquea."""
+def validation_report(tables: dict[str, DataFrame], gate: bool = False) -> DataFrame:
+    """One row per checked column: tabla, columna, filas, invalidos, bloquea.
+
+    Counts cover every row.  With ``gate=True`` the receivable amounts are
+    checked only on rows whose due date parses, because the load drops the
+    other receivables before it checks amounts.
+    """
     _require(tables)
     parts = []
     for tabla in ("ventas", "gastos", "banco", "cxc"):
         checks = [c for c in CHECKS if c.tabla == tabla]
         counts = tables[tabla].agg(
             F.count(F.lit(1)).alias("filas"),
-            *[F.count_if(_invalid(c)).alias(f"bad_{i}") for i, c in enumerate(checks)],
+            *[F.count_if(_invalid(c) & _in_gate(c, gate)).alias(f"bad_{i}") for i, c in enumerate(checks)],
         )
         rows = F.explode(F.array(*[
             F.struct(
@@ -128,7 +139,7 @@ def enforce(tables: dict[str, DataFrame]) -> list:
     The message names each failing column with its count and up to fifteen
     example rows for date columns.  Returns the collected report otherwise.
     """
-    report = validation_report(tables).collect()
+    report = validation_report(tables, gate=True).collect()
     failing = [r for r in report if r["bloquea"] and r["invalidos"] > 0]
     if not failing:
         return report
