@@ -24,7 +24,8 @@ SUM_MONEY = "decimal(38,2)"
 def parse_iso_date(col: Column | str) -> Column:
     """The stripped text as a date, or null when it is not a valid ISO calendar date."""
     text = strip_ws(col)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    # the pattern fixes the layout; the cast then rejects impossible days such as 02-30
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_money(col: Column | str, data_type: str = MONEY) -> Column:

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import SUM_MONEY
@@ -45,15 +46,13 @@ def _run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + os.urandom(4).hex()
 
 
-def mart_tables(ventas: DataFrame, gastos: DataFrame, banco: DataFrame, cxc: DataFrame,
+def mart_tables(moves: DataFrame, bank: DataFrame, cxc: DataFrame,
                 categories: DataFrame | None = None,
                 entities: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The seven mart tables as DataFrames (not yet written)."""
-    moves = movements.movements(ventas, gastos)
+    """The seven mart tables (not yet written) from typed movements and bank rows."""
     categories = categories if categories is not None else dimensions.category_dimension(moves)
     entities = entities if entities is not None else dimensions.entity_dimension(moves)
-    bank = movements.bank_movements(banco)
-    bounds = dimensions.date_bounds(dimensions.activity_dates(ventas, gastos, banco))
+    bounds = dimensions.date_bounds(moves.select("fecha").unionByName(bank.select("fecha")))
     agable = aging.agable_receivables(cxc)
     cutoff = aging.aging_cutoff(moves, bank, agable)
     return {
@@ -68,22 +67,41 @@ def mart_tables(ventas: DataFrame, gastos: DataFrame, banco: DataFrame, cxc: Dat
 
 
 def build_mart(spark: SparkSession, ventas: DataFrame, gastos: DataFrame, banco: DataFrame,
-               cxc: DataFrame, out_dir: str) -> DataFrame:
+               cxc: DataFrame, out_dir: str, concurrent_writes: bool = True) -> DataFrame:
     """Validate, write the seven tables under ``out_dir`` and publish them.
 
     Returns the run's manifest: one row per table with ``tabla``, ``filas``
-    (rows written) and ``total`` (control sum, null for dimensions).
-    Raises ``LedgerValidationError`` before any write when validation fails.
+    (rows written) and ``total`` (control sum, null for dimensions).  Raises
+    ``LedgerValidationError`` before any write when validation fails.
+    Movements are not cached: each table reads only the columns it needs, so
+    a re-scan is cheaper than materialising every column of every movement.
     """
     validation.enforce({"ventas": ventas, "gastos": gastos, "banco": banco, "cxc": cxc})
+    tables = mart_tables(movements.movements(ventas, gastos), movements.bank_movements(banco), cxc)
+    return _write_and_publish(spark, tables, out_dir, concurrent_writes)
+
+
+def _write_and_publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
+                       concurrent_writes: bool) -> DataFrame:
     run = _run_id()
     version = _path(out_dir, VERSIONS, run)
-    tables = mart_tables(ventas, gastos, banco, cxc)
-    controls = []
-    for name, total_col in MART_TABLES:
+
+    def write(name: str) -> str:
         target = _path(version, name)
         tables[name].write.mode("errorifexists").parquet(target)
-        written = spark.read.parquet(target)
+        return target
+
+    # the seven writes are independent jobs; submitting them together lets the
+    # scheduler fill executors that one small table would leave idle
+    names = [n for n, _ in MART_TABLES]
+    if concurrent_writes:
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            targets = dict(zip(names, pool.map(write, names)))
+    else:
+        targets = {name: write(name) for name in names}
+    controls = []
+    for name, total_col in MART_TABLES:
+        written = spark.read.parquet(targets[name])
         total = F.sum(total_col).cast(SUM_MONEY) if total_col else F.lit(None).cast(SUM_MONEY)
         controls.append(written.agg(
             F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas"), total.alias("total")))

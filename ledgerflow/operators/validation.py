@@ -65,20 +65,26 @@ def _in_gate(check: Check, gate: bool):
 
 def _require(tables: dict[str, DataFrame]) -> None:
     for check in CHECKS:
-        if check.columna not in tables[check.tabla].columns:
+        if check.tabla in tables and check.columna not in tables[check.tabla].columns:
             raise MissingColumnError(f"{check.tabla}: missing required column {check.columna}")
 
 
-def validation_report(tables: dict[str, DataFrame], gate: bool = False) -> DataFrame:
+def require_all(tables: dict[str, DataFrame]) -> None:
+    """Fail, naming the column, when a checked column is absent from its ledger."""
+    _require(tables)
+
+
+def validation_report(tables: dict[str, DataFrame], gate: bool = False,
+                      only: tuple[str, ...] = ("ventas", "gastos", "banco", "cxc")) -> DataFrame:
     """One row per checked column: tabla, columna, filas, invalidos, bloquea.
 
     Counts cover every row.  With ``gate=True`` the receivable amounts are
     checked only on rows whose due date parses, because the load drops the
-    other receivables before it checks amounts.
+    other receivables before it checks amounts.  ``only`` limits the ledgers.
     """
-    _require(tables)
+    _require({t: tables[t] for t in only})
     parts = []
-    for tabla in ("ventas", "gastos", "banco", "cxc"):
+    for tabla in only:
         checks = [c for c in CHECKS if c.tabla == tabla]
         counts = tables[tabla].agg(
             F.count(F.lit(1)).alias("filas"),
