@@ -4,21 +4,23 @@ A global ``row_number()`` pulls every row into one partition.  Here the rows are
 range-partitioned and sorted by Spark, each row is tagged with its partition
 and its position inside it, and the tagged rows are pinned with a checkpoint
 (range bounds are sampled, so a recomputation could split rows differently).
-Per-partition row counts, one row per partition, give each partition's offset;
-that small table is broadcast back.  Numbers are exactly ``start .. start+n-1``
-whatever the partitioning.
+The row count of each partition, one small row per partition, comes back to
+the driver; the running offsets become an array literal indexed by partition,
+so numbering is a narrow projection with no further shuffle or join.  Numbers
+are exactly ``start .. start+n-1`` whatever the partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.lineage import pin
 
 _PART = "__part"
 _SEQ = "__seq"
-_OFFSET = "__offset"
 
 
 def number_rows(df: DataFrame, order: list[Column], id_col: str, start: int = 1) -> DataFrame:
@@ -26,20 +28,17 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, start: int = 1)
 
     The result is pinned, so it can be joined or counted repeatedly at no extra cost.
     """
-    tagged = (
+    tagged = pin(
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
     )
-    tagged = pin(tagged)
+    # one row per partition: bounded by the shuffle partition count, not the data
+    sizes = dict(tagged.groupBy(_PART).count().collect())
+    parts = max(sizes, default=-1) + 1
+    counts = [sizes.get(p, 0) for p in range(parts)]
+    offsets = [0, *accumulate(counts)][:parts] or [0]
     # monotonically_increasing_id = (partition index << 33) + position in partition
     local = F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    # one row per partition: a bounded table, so a single-partition window is cheap
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
-    return (
-        tagged.join(F.broadcast(offsets), _PART)
-        .withColumn(id_col, (F.col(_OFFSET) + local + F.lit(start)).cast("long"))
-        .drop(_PART, _SEQ, _OFFSET)
-    )
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
+    return tagged.withColumn(id_col, (offset + local + F.lit(start)).cast("long")).drop(_PART, _SEQ)
