@@ -110,16 +110,20 @@ def bank_movements(banco: DataFrame) -> DataFrame:
     )
 
 
-def unique_bank_movements(banco: DataFrame) -> DataFrame:
+def unique_bank_movements(banco: DataFrame, columns=BANK_COLUMNS) -> DataFrame:
     """One movement per ``move_id``: the earliest delivery (lowest ``recibido``).
 
     Redeliveries and identical copies collapse.  ``min_by`` aggregates partially
-    before the shuffle, so a feed full of repeats shrinks map-side.
+    before the shuffle, so a feed full of repeats shrinks map-side.  ``columns``
+    names the columns to keep (``move_id`` always); column pruning cannot see
+    inside the aggregated struct, so a report that needs three columns should
+    ask for three and leave the others unparsed.
     """
-    typed = bank_movements(banco)
-    payload = F.struct(*[F.col(c) for c in BANK_COLUMNS if c != "move_id"])
+    keep = [c for c in BANK_COLUMNS if c in columns and c != "move_id"]
+    typed = bank_movements(banco).select("move_id", *dict.fromkeys([*keep, "recibido"]))
+    payload = F.struct(*[F.col(c) for c in keep])
     return (
         typed.groupBy("move_id")
         .agg(F.min_by(payload, F.col("recibido")).alias("m"))
-        .select("move_id", *[F.col(f"m.{c}").alias(c) for c in BANK_COLUMNS if c != "move_id"])
+        .select("move_id", *[F.col(f"m.{c}").alias(c) for c in keep])
     )

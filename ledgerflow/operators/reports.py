@@ -103,3 +103,50 @@ def fixed_variable_costs(movements: DataFrame) -> DataFrame:
         _sum_if(F.coalesce(fijo, F.lit(False))).alias("fijos"),
         _sum_if(F.coalesce(variable, F.lit(False))).alias("variables"),
         _sum_if(~F.coalesce(fijo | variable, F.lit(False))).alias("otros"))
+
+
+CALENDAR_ATTRIBUTES = ("anio", "mes_num", "mes", "trimestre", "dia", "dia_semana", "anio_mes")
+MOVEMENT_ATTRIBUTES = ("tipo", "origen", "categoria", "entidad", "estado", "moneda", "metodo_pago")
+
+
+def star_slice(movements: DataFrame, by, calendar: DataFrame | None = None,
+               categories: DataFrame | None = None, entities: DataFrame | None = None,
+               where=None, max_dimension_rows: int | None = None) -> DataFrame:
+    """Income, expense, profit and row count grouped by any star-schema attributes.
+
+    ``by`` may name calendar attributes (needs ``calendar``), ``categoria_id``
+    (needs ``categories``), ``entidad_id`` (needs ``entities``) and movement
+    columns.  Movements are first summed per the keys those attributes hang
+    on, so each dimension joins an aggregate, never ledger rows.  ``where`` is
+    an optional filter on the grouped attributes.
+    """
+    by = list(by)
+    cal_attrs = [c for c in by if c in CALENDAR_ATTRIBUTES]
+    keys = [c for c in by if c in MOVEMENT_ATTRIBUTES]
+    if cal_attrs:
+        keys.append("fecha")
+    if "categoria_id" in by:
+        keys += [k for k in ("tipo", "categoria") if k not in keys]
+    if "entidad_id" in by:
+        keys += [k for k in ("entidad",) if k not in keys]
+    per = movements.groupBy(*keys).agg(
+        _sum_if(F.col("tipo") == "Ingreso").alias("_in"),
+        _sum_if(F.col("tipo") == "Gasto").alias("_out"),
+        F.count(F.lit(1)).alias("_n"))
+    bound = max_dimension_rows
+    small = (lambda d: broadcast_if_small(d) if bound is None else broadcast_if_small(d, bound))
+    if cal_attrs:
+        cal = small(calendar.select("fecha", *cal_attrs))
+        per = per.join(cal, "fecha", "inner")
+    if "categoria_id" in by:
+        per = lookup(per, small(categories.select("tipo", "categoria", "categoria_id")), ["tipo", "categoria"])
+    if "entidad_id" in by:
+        per = lookup(per, small(entities.select("entidad", "entidad_id")), ["entidad"])
+    if where is not None:
+        per = per.filter(where)
+    out = per.groupBy(*by).agg(
+        F.sum("_in").cast(SUM_MONEY).alias("ingreso"),
+        F.sum("_out").cast(SUM_MONEY).alias("gasto"),
+        F.sum("_n").alias("movimientos"))
+    return out.select(*by, "ingreso", "gasto",
+                      (F.col("ingreso") - F.col("gasto")).cast(SUM_MONEY).alias("utilidad"), "movimientos")

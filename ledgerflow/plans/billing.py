@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import billing, postings, reconciliation
+from ledgerflow.operators import billing, movements, postings, reconciliation
 from ledgerflow.plans.context import Ledgers
 
 # Window of the recurring-charge schedule.
@@ -72,5 +72,5 @@ def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.bank_reconciliation(
         postings.deposit_postings(books.ventas),
         postings.expense_payment_postings(books.gastos),
-        books.unique_bank,
+        movements.unique_bank_movements(books.banco, ("descripcion", "monto")),
     )

@@ -34,35 +34,35 @@ def mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bank inflow, outflow and net flow per month and currency (one row per movement id)."""
-    return kpis.net_cash_flow(Ledgers(spark, data_dir).unique_bank)
+    return kpis.net_cash_flow(Ledgers(spark, data_dir).bank_flows)
 
 
 def burn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing three-month gross and net cash burn per currency."""
-    return kpis.burn_rate(kpis.net_cash_flow(Ledgers(spark, data_dir).unique_bank))
+    return kpis.burn_rate(kpis.net_cash_flow(Ledgers(spark, data_dir).bank_flows))
 
 
 def runway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months of cash left at the current net burn, per currency and month."""
-    flows = kpis.net_cash_flow(Ledgers(spark, data_dir).unique_bank)
+    flows = kpis.net_cash_flow(Ledgers(spark, data_dir).bank_flows)
     return kpis.runway(kpis.burn_rate(flows), OPENING_CASH)
 
 
 def daily_bank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net movement and running bank balance per currency."""
-    return kpis.daily_bank_balance(Ledgers(spark, data_dir).unique_bank)
+    return kpis.daily_bank_balance(Ledgers(spark, data_dir).bank_flows)
 
 
 def cash_vs_accrual_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accrual profit against bank net cash flow per month and currency."""
     books = Ledgers(spark, data_dir)
-    return kpis.cash_vs_accrual(_by_currency(books), kpis.net_cash_flow(books.unique_bank))
+    return kpis.cash_vs_accrual(_by_currency(books), kpis.net_cash_flow(books.bank_flows))
 
 
 def executive_kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expense, profit, margin, income change and cash flow per month and currency."""
     books = Ledgers(spark, data_dir)
-    return kpis.executive_kpi_panel(_by_currency(books), kpis.net_cash_flow(books.unique_bank))
+    return kpis.executive_kpi_panel(_by_currency(books), kpis.net_cash_flow(books.bank_flows))
 
 
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Ledgers(spark, data_dir)
     aged = aging.aged_receivables(books.cxc, CLOSING_DATE)
     return kpis.risk_score(
-        books.unique_bank,
+        books.bank_flows,
         receivables.overdue_share(aged),
         receivables.top_customer_concentration(aged),
     )

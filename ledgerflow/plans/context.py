@@ -81,6 +81,11 @@ class Ledgers:
     def unique_bank(self) -> DataFrame:
         return movements.unique_bank_movements(self.banco)
 
+    @cached_property
+    def bank_flows(self) -> DataFrame:
+        """Unique bank movements with only fecha, moneda and monto (what cash reports use)."""
+        return movements.unique_bank_movements(self.banco, ("fecha", "moneda", "monto"))
+
     @cached_property
     def date_bounds(self) -> DataFrame:
         return dimensions.date_bounds(

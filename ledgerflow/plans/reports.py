@@ -66,3 +66,10 @@ def expense_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 def expense_classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the expense classifier (ids divisible by 5 held out)."""
     return classifier.holdout_accuracy(Ledgers(spark, data_dir).gastos)
+
+
+def profit_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income, expense and profit per weekday and currency, a slice of the star schema."""
+    books = Ledgers(spark, data_dir)
+    calendar = dimensions.date_dimension(books.date_bounds)
+    return reports.star_slice(books.movements, ["dia_semana", "moneda"], calendar=calendar)

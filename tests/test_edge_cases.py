@@ -264,3 +264,18 @@ def test_gross_margin_direct_categories(spark):
                                    expense("G-2", categoria="suministros", monto="30")])
     got = rows(cash.gross_margin(spark, folder))[0]
     assert got["costo_directo"] == D("50.00") and got["margen_bruto"] == 0.75
+
+
+def test_star_slice_by_category_id_and_month_with_filter(spark):
+    from pyspark.sql import functions as F
+    from ledgerflow.operators import reports
+    folder = write_ledgers(spark, ventas=[sale("F-1", monto="100"), sale("F-2", fecha="2025-02-03", monto="40")],
+                           gastos=[expense("G-1", monto="30"), expense("G-2", monto="20", categoria="Alquiler")])
+    from ledgerflow.plans.context import Ledgers
+    books = Ledgers(spark, folder)
+    cal = dimensions.date_dimension(books.date_bounds)
+    out = reports.star_slice(books.movements, ["anio_mes", "categoria_id"], calendar=cal,
+                             categories=books.categories, where=F.col("anio_mes") == "2025-01")
+    got = {r["categoria_id"]: (r["ingreso"], r["gasto"], r["movimientos"]) for r in out.collect()}
+    # ids: (Gasto, Alquiler)=1, (Gasto, Software)=2, (Ingreso, Ingresos)=3
+    assert got == {1: (D("0.00"), D("20.00"), 1), 2: (D("0.00"), D("30.00"), 1), 3: (D("100.00"), D("0.00"), 1)}

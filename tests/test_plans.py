@@ -61,3 +61,11 @@ def test_batch_jobs_run_without_python_evaluation(spark):
         assert not any(node in text for node in PYTHON_NODES), name
         checked += 1
     assert checked >= 45
+
+
+def test_no_job_pairs_rows_without_keys(spark):
+    for name, fn in jobs():
+        if name in ("build_ledger_mart", "export_mart_csv"):
+            continue
+        text = plan(fn(spark, data_dir()))
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, name
