@@ -50,6 +50,22 @@ def _path(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The dedup state holds one entry per movement id ever seen, so it grows with
+    the feed; RocksDB keeps it on local disk instead of the executor heap.  The
+    provider is recorded in each query's checkpoint on its first start.
+    """
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw feed rows from Parquet files landing in ``landing_dir``."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -87,6 +103,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def start_dedup_ingest(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the dedup query appending first deliveries to the Parquet table ``target_dir``."""
+    use_rocksdb_state(spark)
     stream = first_deliveries(feed_stream(spark, landing_dir, max_files_per_trigger))
     writer = (
         stream.writeStream.format("parquet")
@@ -119,6 +136,7 @@ def _monthly(moves: DataFrame) -> DataFrame:
 def start_monthly_cash_flow(spark: SparkSession, movements_dir: str, target_dir: str, checkpoint_dir: str,
                             available_now: bool = True):
     """Start the monthly cash-flow query over the deduplicated movements table."""
+    use_rocksdb_state(spark)
     moves = spark.readStream.schema(MOVEMENT_SCHEMA).parquet(movements_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
