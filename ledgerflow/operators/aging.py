@@ -22,17 +22,25 @@ CXC_COLUMNS = (
     "monto_factura", "pagado", "saldo", "estado", "dias_vencidos",
 )
 
-# Aging buckets: upper bound in days (inclusive) and label; beyond the last, '90+'.
-BUCKETS = ((0, "No vencido"), (30, "1-30"), (60, "31-60"), (90, "61-90"))
-LAST_BUCKET = "90+"
+# Upper bounds (inclusive, in days overdue) of the aging buckets; beyond the last is open.
+BUCKET_EDGES = (0, 30, 60, 90)
+NOT_DUE = "No vencido"
 
 
-def aging_bucket(days: Column) -> Column:
-    """Bucket label of a number of overdue days: <=0, 1-30, 31-60, 61-90, 90+."""
-    expr = None
-    for upper, label in BUCKETS:
-        expr = F.when(days <= upper, label) if expr is None else expr.when(days <= upper, label)
-    return expr.otherwise(LAST_BUCKET)
+def bucket_labels(edges=BUCKET_EDGES) -> list[str]:
+    """Labels of the buckets that ``edges`` define: 'No vencido', '1-30', ..., '90+'."""
+    labels = [NOT_DUE]
+    labels += [f"{lo + 1}-{hi}" for lo, hi in zip(edges, edges[1:])]
+    return labels + [f"{edges[-1]}+"]
+
+
+def aging_bucket(days: Column, edges=BUCKET_EDGES) -> Column:
+    """Bucket label of a number of overdue days; with the default edges <=0, 1-30, 31-60, 61-90, 90+."""
+    labels = bucket_labels(edges)
+    expr = F.when(days <= edges[0], labels[0])
+    for upper, label in zip(edges[1:], labels[1:]):
+        expr = expr.when(days <= upper, label)
+    return expr.otherwise(labels[-1])
 
 
 def has_valid_due_date(cxc: DataFrame) -> Column:

@@ -31,20 +31,22 @@ def _same(left: DataFrame, right: DataFrame, keys) -> Column:
     return cond
 
 
-def month_spine(df: DataFrame, key: str = "moneda") -> DataFrame:
-    """Every month ``yyyy-MM`` from each ``key``'s first to last ``anio_mes`` in ``df``."""
-    first = df.groupBy(key).agg(
+def month_spine(df: DataFrame, by=("moneda",)) -> DataFrame:
+    """Every month ``yyyy-MM`` from each ``by`` group's first to last ``anio_mes`` in ``df``."""
+    by = list(by)
+    first = df.groupBy(*by).agg(
         F.min(F.to_date("anio_mes", "yyyy-MM")).alias("_lo"),
         F.max(F.to_date("anio_mes", "yyyy-MM")).alias("_hi"))
-    months = first.select(key, F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("_m"))
-    return months.select(key, month_key("_m").alias("anio_mes"))
+    months = first.select(*by, F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("_m"))
+    return months.select(*by, month_key("_m").alias("anio_mes"))
 
 
-def fill_months(df: DataFrame, measures, key: str = "moneda") -> DataFrame:
-    """``df`` on the full month calendar of each ``key``; missing measures become 0."""
-    joined = lookup(month_spine(df, key), df.select(key, "anio_mes", *measures), [key, "anio_mes"])
+def fill_months(df: DataFrame, measures, by=("moneda",)) -> DataFrame:
+    """``df`` on the full month calendar of each ``by`` group; missing measures become 0."""
+    by = list(by)
+    joined = lookup(month_spine(df, by), df.select(*by, "anio_mes", *measures), [*by, "anio_mes"])
     return joined.select(
-        key, "anio_mes", *[F.coalesce(F.col(m), _zero()).cast(SUM_MONEY).alias(m) for m in measures])
+        *by, "anio_mes", *[F.coalesce(F.col(m), _zero()).cast(SUM_MONEY).alias(m) for m in measures])
 
 
 # ---- accrual ---------------------------------------------------------------
@@ -73,61 +75,65 @@ def _change(cur: Column, prev: Column) -> Column:
     return F.when(p != 0, (cur.cast("double") / p - 1.0) * 100.0)
 
 
-def mom_change(summary_by_currency: DataFrame) -> DataFrame:
-    """Month-over-month % change of income, expense and profit per currency."""
+def mom_change(summary_by_currency: DataFrame, by=("moneda",)) -> DataFrame:
+    """Month-over-month % change of income, expense and profit per ``by`` group (currency)."""
+    by = list(by)
     base = summary_by_currency.select(
-        "moneda", "anio_mes", F.col("Ingreso").alias("ingreso"),
+        *by, "anio_mes", F.col("Ingreso").alias("ingreso"),
         F.col("Gasto").alias("gasto"), "utilidad")
-    full = fill_months(base, ("ingreso", "gasto", "utilidad"))
-    w = Window.partitionBy("moneda").orderBy("anio_mes")
+    full = fill_months(base, ("ingreso", "gasto", "utilidad"), by)
+    w = Window.partitionBy(*by).orderBy("anio_mes")
     return full.select(
-        "moneda", "anio_mes", "ingreso", "gasto", "utilidad",
+        *by, "anio_mes", "ingreso", "gasto", "utilidad",
         *[_change(F.col(m), F.lag(m).over(w)).alias(f"var_{m}") for m in ("ingreso", "gasto", "utilidad")])
 
 
 # ---- cash ------------------------------------------------------------------
 
-def net_cash_flow(bank_moves: DataFrame) -> DataFrame:
-    """Inflow, outflow and net flow per month and currency; the sign of monto decides."""
-    return bank_moves.groupBy(month_key("fecha").alias("anio_mes"), "moneda").agg(
+def net_cash_flow(bank_moves: DataFrame, by=("moneda",)) -> DataFrame:
+    """Inflow, outflow and net flow per month and ``by`` group; the sign of monto decides."""
+    return bank_moves.groupBy(month_key("fecha").alias("anio_mes"), *by).agg(
         F.coalesce(F.sum(F.when(F.col("monto") > 0, F.col("monto"))), _zero()).cast(SUM_MONEY).alias("entradas"),
         F.coalesce(-F.sum(F.when(F.col("monto") < 0, F.col("monto"))), _zero()).cast(SUM_MONEY).alias("salidas"),
         F.coalesce(F.sum("monto"), _zero()).cast(SUM_MONEY).alias("neto"))
 
 
-def burn_rate(cash_flow: DataFrame, months: int = 3) -> DataFrame:
+def burn_rate(cash_flow: DataFrame, months: int = 3, by=("moneda",)) -> DataFrame:
     """Trailing mean outflow (gross burn) and max(0, -trailing mean net flow) (net burn)."""
-    full = fill_months(cash_flow.select("moneda", "anio_mes", "entradas", "salidas", "neto"),
-                       ("entradas", "salidas", "neto"))
-    w = Window.partitionBy("moneda").orderBy("anio_mes").rowsBetween(-(months - 1), 0)
+    by = list(by)
+    full = fill_months(cash_flow.select(*by, "anio_mes", "entradas", "salidas", "neto"),
+                       ("entradas", "salidas", "neto"), by)
+    w = Window.partitionBy(*by).orderBy("anio_mes").rowsBetween(-(months - 1), 0)
     return full.select(
-        "moneda", "anio_mes", "neto",
+        *by, "anio_mes", "neto",
         F.avg(F.col("salidas").cast("double")).over(w).alias("burn_bruto"),
         F.greatest(F.lit(0.0), -F.avg(F.col("neto").cast("double")).over(w)).alias("burn_neto"))
 
 
-def runway(burn: DataFrame, apertura=0) -> DataFrame:
+def runway(burn: DataFrame, apertura=0, by=("moneda",)) -> DataFrame:
     """Cash on hand (opening + running net flow) and months it lasts at the net burn."""
-    w = Window.partitionBy("moneda").orderBy("anio_mes").rowsBetween(Window.unboundedPreceding, 0)
+    by = list(by)
+    w = Window.partitionBy(*by).orderBy("anio_mes").rowsBetween(Window.unboundedPreceding, 0)
     caja = (F.lit(apertura).cast(SUM_MONEY) + F.sum("neto").over(w)).cast(SUM_MONEY)
-    out = burn.select("moneda", "anio_mes", caja.alias("caja"), "burn_neto")
+    out = burn.select(*by, "anio_mes", caja.alias("caja"), "burn_neto")
     return out.withColumn(
         "runway_meses",
         F.when(F.col("burn_neto") != 0,
                F.greatest(F.col("caja").cast("double"), F.lit(0.0)) / F.col("burn_neto")))
 
 
-def daily_bank_balance(bank_moves: DataFrame) -> DataFrame:
-    """Per currency and day (quiet days included): movements, net movement, running balance."""
-    per_day = bank_moves.groupBy("moneda", "fecha").agg(
+def daily_bank_balance(bank_moves: DataFrame, by=("moneda",)) -> DataFrame:
+    """Per ``by`` group and day (quiet days included): movements, net movement, running balance."""
+    by = list(by)
+    per_day = bank_moves.groupBy(*by, "fecha").agg(
         F.count(F.lit(1)).alias("movimientos"), F.sum("monto").cast(SUM_MONEY).alias("neto_dia"))
-    span = per_day.groupBy("moneda").agg(F.min("fecha").alias("_lo"), F.max("fecha").alias("_hi"))
-    days = span.select("moneda", F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias("fecha"))
-    full = lookup(days, per_day, ["moneda", "fecha"]).select(
-        "moneda", "fecha",
+    span = per_day.groupBy(*by).agg(F.min("fecha").alias("_lo"), F.max("fecha").alias("_hi"))
+    days = span.select(*by, F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias("fecha"))
+    full = lookup(days, per_day, [*by, "fecha"]).select(
+        *by, "fecha",
         F.coalesce(F.col("movimientos"), F.lit(0).cast("bigint")).alias("movimientos"),
         F.coalesce(F.col("neto_dia"), _zero()).cast(SUM_MONEY).alias("neto_dia"))
-    w = Window.partitionBy("moneda").orderBy("fecha").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*by).orderBy("fecha").rowsBetween(Window.unboundedPreceding, 0)
     return full.withColumn("saldo", F.sum("neto_dia").over(w).cast(SUM_MONEY))
 
 

@@ -15,9 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that a join broadcasts; bigger ones shuffle and let
-# AQE split skewed partitions.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension (rows) that a join broadcasts, about 40 MB of names and ids;
+# bigger ones shuffle and let AQE split skewed partitions.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def checkpoint_base(spark: SparkSession) -> str:
