@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_iso_date
-from ledgerflow.operators.lineage import broadcast_if_small
+from ledgerflow.operators.lineage import _KNOWN_ROWS, broadcast_if_small, remember_rows
 from ledgerflow.operators.numbering import number_rows
 
 FACT_COLUMNS = (
@@ -56,22 +56,28 @@ def date_dimension(bounds: DataFrame) -> DataFrame:
     )
 
 
+def keep_count(source: DataFrame, projected: DataFrame) -> DataFrame:
+    """``projected`` with the known row count of ``source`` (a projection keeps every row)."""
+    rows = _KNOWN_ROWS.get(source)
+    return projected if rows is None else remember_rows(projected, rows)
+
+
 def category_dimension(movements: DataFrame) -> DataFrame:
     """Distinct (tipo, categoria), sorted with null last, numbered 1..n."""
     pairs = movements.select("tipo", "categoria").distinct()
-    return number_rows(
+    numbered = number_rows(
         pairs,
         [F.col("tipo").asc_nulls_last(), F.col("categoria").asc_nulls_last()],
         "categoria_id",
-    ).select("tipo", "categoria", "categoria_id")
+    )
+    return keep_count(numbered, numbered.select("tipo", "categoria", "categoria_id"))
 
 
 def entity_dimension(movements: DataFrame) -> DataFrame:
     """Distinct counterparty names (customers and suppliers together), numbered 1..n."""
     names = movements.select("entidad").distinct()
-    return number_rows(names, [F.col("entidad").asc_nulls_last()], "entidad_id").select(
-        "entidad", "entidad_id"
-    )
+    numbered = number_rows(names, [F.col("entidad").asc_nulls_last()], "entidad_id")
+    return keep_count(numbered, numbered.select("entidad", "entidad_id"))
 
 
 def attach_ids(movements: DataFrame, categories: DataFrame, entities: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,12 +64,26 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+# Row counts already known for pinned DataFrames, so a size check needs no extra job.
+_KNOWN_ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def remember_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Record the exact row count of a pinned ``df`` for later size checks."""
+    _KNOWN_ROWS[df] = rows
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its counted rows are within ``max_rows``, else ``df``.
+    """``broadcast(df)`` when its rows are within ``max_rows``, else ``df``.
 
-    Counting is one action; call it on pinned or small inputs.
+    Uses a count recorded by ``remember_rows`` when there is one; otherwise
+    counting is one action, so call it on pinned or small inputs.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = _KNOWN_ROWS.get(df)
+    if rows is None:
+        rows = df.count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def _join(base: str, *parts: str) -> str:

@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lineage import pin
+from ledgerflow.operators.lineage import pin, remember_rows
 
 _PART = "__part"
 _SEQ = "__seq"
@@ -41,4 +41,5 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str, start: int = 1)
     # monotonically_increasing_id = (partition index << 33) + position in partition
     local = F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), 33)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
-    return tagged.withColumn(id_col, (offset + local + F.lit(start)).cast("long")).drop(_PART, _SEQ)
+    numbered = tagged.withColumn(id_col, (offset + local + F.lit(start)).cast("long")).drop(_PART, _SEQ)
+    return remember_rows(numbered, sum(counts))
