@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerflow.operators import billing, dimensions, kpis, movements, receivables, validation
+from ledgerflow.operators import dimensions, kpis, movements, validation
 from ledgerflow.operators.movements import MissingColumnError
 from ledgerflow.plans import billing as billing_jobs
 from ledgerflow.plans import cash, mart, quality, receivables as recv_jobs, star
