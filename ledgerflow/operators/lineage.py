@@ -21,22 +21,31 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
+# Temporary shared folders taken for local sessions that name none, per application.
+_LOCAL_BASES: dict[str, str] = {}
+
+
+def resolve_base(configured: str | None, master: str, app_id: str) -> str:
+    """The shared folder: the configured one, else (local mode only) one temporary folder per app."""
+    if configured:
+        return configured
+    if not master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    if app_id not in _LOCAL_BASES:
+        _LOCAL_BASES[app_id] = tempfile.mkdtemp(prefix="ledgerflow-")
+    return _LOCAL_BASES[app_id]
+
+
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs of this session.
 
     Reads ``spark.checkpoint.dir``.  When it is unset and the session runs in
-    local mode, a fresh temporary folder is taken and recorded in the session;
-    on a cluster an unset value is an error.
+    local mode, a temporary folder is taken once per application; on a cluster
+    an unset value is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    return base
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    return resolve_base(configured, sc.master, sc.applicationId)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

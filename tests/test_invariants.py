@@ -137,3 +137,12 @@ def test_mart_rerun_publishes_a_complete_new_version(spark, scratch_dir):
     v2 = mart_ops.current_version(spark, target)
     assert v2 > v1
     assert mart_ops.read_mart_table(spark, target, "fact_movimientos").count() == first["fact_movimientos"]
+
+
+def test_shared_folder_resolution():
+    from ledgerflow.operators.lineage import resolve_base
+    assert resolve_base("hdfs:///shared", "yarn", "app-1") == "hdfs:///shared"
+    local = resolve_base(None, "local[4]", "app-2")
+    assert os.path.isdir(local) and resolve_base(None, "local[4]", "app-2") == local
+    with pytest.raises(RuntimeError):
+        resolve_base(None, "yarn", "app-3")
