@@ -54,7 +54,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    sc.setCheckpointDir(_join(checkpoint_base(spark), "checkpoints"))
+    sc.setCheckpointDir(join_path(checkpoint_base(spark), "checkpoints"))
     return sc.getCheckpointDir()
 
 
@@ -66,7 +66,7 @@ def pin(df: DataFrame) -> DataFrame:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for job outputs that have no explicit target."""
-    return _join(checkpoint_base(spark), *parts)
+    return join_path(checkpoint_base(spark), *parts)
 
 
 def new_run_id() -> str:
@@ -95,7 +95,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def _join(base: str, *parts: str) -> str:
+def join_path(base: str, *parts: str) -> str:
+    """``base`` joined with ``parts``, for local paths and URIs alike."""
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)

@@ -42,6 +42,11 @@ def _path(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
+def run_id() -> str:
+    """A run id that sorts by start time (UTC, microseconds) with a random suffix."""
+    return _run_id()
+
+
 def _run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + os.urandom(4).hex()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import mart
-from ledgerflow.operators.lineage import work_path
+from ledgerflow.operators.lineage import join_path, work_path
 from ledgerflow.plans.context import Ledgers
 from ledgerflow.sources import read_csv_text, write_csv
 
@@ -23,10 +23,14 @@ def build_ledger_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def export_mart_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the fact table as CSV (header, ISO dates), replacing ``out_dir``; read it back as text.
+    """Write the fact table as CSV (header, ISO dates) and read it back as text.
 
-    ``out_dir`` defaults to ``exports/fact_movimientos`` under the shared folder.
+    Each export goes to a new ``export=<run>`` folder under ``out_dir`` (default
+    ``exports/fact_movimientos`` under the shared folder); the newest one
+    supersedes the earlier ones, which are never deleted by the job.
     """
-    target = out_dir or work_path(spark, "exports", "fact_movimientos")
+    base = out_dir or work_path(spark, "exports", "fact_movimientos")
+    target = join_path(base, f"export={mart.run_id()}")
     write_csv(Ledgers(spark, data_dir).fact, target)
     return read_csv_text(spark, target)
+

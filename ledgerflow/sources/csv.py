@@ -4,7 +4,7 @@ The scan reads every column as text and binds by header name: a typed CSV
 schema in Spark binds by position, which breaks on reordered exports.  Quoted
 fields may hold commas, doubled quotes and line breaks.  The sink writes a
 folder of part files with a header, ISO dates and empty fields for nulls,
-replacing the folder's earlier contents.
+into a folder that must not exist yet: the sink never deletes earlier output.
 """
 
 from __future__ import annotations
@@ -34,13 +34,13 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of UTF-8 CSV parts with a header, replacing ``path``.
+    """Write ``df`` as a folder of UTF-8 CSV parts with a header at ``path`` (a new folder).
 
     Dates are written ``yyyy-MM-dd``; nulls become empty fields and fields with
     a comma, quote or line break are quoted with inner quotes doubled.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
         .option("dateFormat", "yyyy-MM-dd")
         .option("quoteAll", "false")

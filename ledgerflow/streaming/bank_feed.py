@@ -12,14 +12,16 @@ be delivered again later with a new ``recibido``, or twice identically.
   commit log together with the checkpoint makes it exactly-once.
 * The monthly cash flow streams from that deduplicated table, so a redelivery
   never counts twice, and aggregates per (month, currency) in update mode.
-  Each micro-batch's updated rows are written to their own ``lote=<batch>``
-  folder (rewritten identically if the batch is replayed); the current value of
-  a month is its row in the highest batch.
+  Each micro-batch's updated rows are written to a new ``lote=<batch>/intento=<id>``
+  folder (a replayed batch writes the same rows into another attempt folder,
+  and nothing is deleted); the current value of a month is its row in the
+  highest batch.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -140,7 +142,8 @@ def start_monthly_cash_flow(spark: SparkSession, movements_dir: str, target_dir:
     moves = spark.readStream.schema(MOVEMENT_SCHEMA).parquet(movements_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_path(target_dir, f"lote={batch_id:012d}"))
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(_path(target_dir, f"lote={batch_id:012d}", f"intento={attempt}"))
 
     writer = (
         _monthly(moves).writeStream.outputMode("update")

@@ -123,8 +123,9 @@ def test_csv_export_round_trip(spark, scratch_dir):
           for c, t in zip(fact.columns, text)])
     back_text = back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in back.columns])
     assert as_text.exceptAll(back_text).count() == 0 and back_text.exceptAll(as_text).count() == 0
-    # a second export replaces the folder rather than adding to it
+    # a second export lands in its own folder and reads back only its own rows
     assert mart.export_mart_csv(spark, d, target).count() == fact.count()
+    assert len([p for p in os.listdir(target) if p.startswith("export=")]) == 2
 
 
 def test_mart_rerun_publishes_a_complete_new_version(spark, scratch_dir):
