@@ -22,10 +22,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
     ``fmt='parquet'`` reads ``<data_dir>/<name>.parquet``; ``fmt='csv'`` reads
     ``<data_dir>/<name>.csv`` (a file or a folder of parts) as text columns.
-    With ``spread``, an input that arrives in fewer splits than the session's
-    default parallelism (one large row group, one CSV file) is spread round-robin
-    over that many partitions, so parsing is not left to a single task.  Inputs
-    with enough splits are returned as read.
+    With ``spread``, an input that arrives in very few splits (one large row
+    group, one CSV file) is spread round-robin over the default parallelism, so
+    parsing is not left to a single task.  Inputs with enough splits are
+    returned as read.
     """
     if fmt == "parquet":
         df = spark.read.parquet(_join(data_dir, f"{name}.parquet"))
@@ -36,10 +36,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return spread_small_splits(df) if spread else df
 
 
+# Inputs read in fewer splits than this are spread (a few row groups or files,
+# at most a few GB); better-split inputs are parallel enough as read, and
+# shuffling them only to widen parsing would cost more than it saves.
+SPREAD_BELOW_SPLITS = 32
+
+
 def spread_small_splits(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    """Round-robin a poorly split ``df`` over the default parallelism."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, SPREAD_BELOW_SPLITS):
         return df.repartition(target)
     return df
 
