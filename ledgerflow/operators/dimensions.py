@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_iso_date
-from ledgerflow.operators.lineage import _KNOWN_ROWS, broadcast_if_small, remember_rows
+from ledgerflow.operators.lineage import broadcast_if_small, known_rows, remember_rows
 from ledgerflow.operators.numbering import number_rows
 
 FACT_COLUMNS = (
@@ -58,7 +58,7 @@ def date_dimension(bounds: DataFrame) -> DataFrame:
 
 def keep_count(source: DataFrame, projected: DataFrame) -> DataFrame:
     """``projected`` with the known row count of ``source`` (a projection keeps every row)."""
-    rows = _KNOWN_ROWS.get(source)
+    rows = known_rows(source)
     return projected if rows is None else remember_rows(projected, rows)
 
 

@@ -83,13 +83,18 @@ def remember_rows(df: DataFrame, rows: int) -> DataFrame:
     return df
 
 
+def known_rows(df: DataFrame) -> int | None:
+    """The row count recorded for ``df`` by ``remember_rows``, if any."""
+    return _KNOWN_ROWS.get(df)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when its rows are within ``max_rows``, else ``df``.
 
     Uses a count recorded by ``remember_rows`` when there is one; otherwise
     counting is one action, so call it on pinned or small inputs.
     """
-    rows = _KNOWN_ROWS.get(df)
+    rows = known_rows(df)
     if rows is None:
         rows = df.count()
     return F.broadcast(df) if rows <= max_rows else df
