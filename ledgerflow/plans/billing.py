@@ -74,3 +74,11 @@ def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         postings.expense_payment_postings(books.gastos),
         movements.unique_bank_movements(books.banco, ("descripcion", "monto")),
     )
+
+
+def posting_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per origin and days from document date to first bank booking."""
+    books = Ledgers(spark, data_dir)
+    return reconciliation.posting_lag_histogram(
+        books.ventas, books.gastos,
+        movements.unique_bank_movements(books.banco, ("fecha", "descripcion", "monto")))
