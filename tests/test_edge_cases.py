@@ -279,3 +279,18 @@ def test_star_slice_by_category_id_and_month_with_filter(spark):
     got = {r["categoria_id"]: (r["ingreso"], r["gasto"], r["movimientos"]) for r in out.collect()}
     # ids: (Gasto, Alquiler)=1, (Gasto, Software)=2, (Ingreso, Ingresos)=3
     assert got == {1: (D("0.00"), D("20.00"), 1), 2: (D("0.00"), D("30.00"), 1), 3: (D("100.00"), D("0.00"), 1)}
+
+
+def test_bank_reconciliation_outcomes(spark):
+    folder = write_ledgers(
+        spark,
+        ventas=[sale("F-1", monto="113.00", cliente="Acme"), sale("F-2", monto="50.00", cliente="Beta")],
+        gastos=[expense("G-1", monto="40.00", proveedor="Prov (Sur)")],
+        banco=[movement("B-1", monto="113.00", descripcion="Depósito Acme (F-1)"),
+               movement("B-2", monto="-41.00", tipo="Gasto", descripcion="Pago Prov (Sur) (G-1)"),
+               movement("B-3", monto="20.00", descripcion="Depósito Nadie (F-9)"),
+               movement("B-4", monto="-15.00", tipo="Gasto", descripcion="Comisión bancaria mensual")])
+    got = {(r["origen"], r["documento"]): (r["estado"], r["movimientos"])
+           for r in billing_jobs.bank_reconciliation(spark, folder).collect()}
+    assert got == {("Ventas", "F-1"): ("conciliado", 1), ("Ventas", "F-2"): ("sin_movimiento", 0),
+                   ("Gastos", "G-1"): ("diferencia", 1), ("Ventas", "F-9"): ("solo_banco", 1)}
