@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,13 @@ from ledgerflow.llm.decontaminate import find_passages
 from ledgerflow.llm.hidden_markov import score_texts
 from ledgerflow.llm.jaccard_join import similar_documents
 from ledgerflow.llm.language_id import identify, learn_languages
+from ledgerflow.llm.neighbours import nearest_neighbours
 from ledgerflow.llm.source_mix import mix_sources
+from ledgerflow.llm.suffix_dedup import remove_repeats
 from ledgerflow.llm.token_blocks import read_token_blocks, token_checksums, write_token_blocks
 from ledgerflow.llm.token_counts import count_tokens, read_vocabulary
 from ledgerflow.llm.toxicity import learn_toxicity, score_toxicity
-from ledgerflow.operators.lineage import join_path, work_path
+from ledgerflow.operators.lineage import join_path, new_run_id, work_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +33,12 @@ def _tokenizer(file: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the 100-byte strings that occurred before."""
+    return (remove_repeats(_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weights 1, 2, 3 takes."""
     return (mix_sources(_table(spark, data_dir, "documents"))
@@ -48,11 +55,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents written as compressed token ids, and each one's place and checksum read back from the files."""
-    path = work_path(spark, f"tokens-{uuid.uuid4().hex}")
+    path = work_path(spark, f"tokens-{new_run_id()}")
     write_token_blocks(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), path)
     return token_checksums(read_token_blocks(spark, path))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document under a unigram vocabulary."""
     return count_tokens(_table(spark, data_dir, "documents"), read_vocabulary(_tokenizer("piece_bpe_32k.model")))
