@@ -5,7 +5,7 @@ sets above the threshold share an n-gram among the first quarter or so of each,
 prefix, so only prefixes are shuffled.  Documents that share prefix n-grams are
 compared in two steps:
 
-1. with one hub for each n-gram and length band, which joins large groups of
+1. with a few hubs for each n-gram and length band, which joins large groups of
    copies by a number of pairs that grows with the group, not with its square;
 2. with every other document of the n-gram that is in another component so far.
 
@@ -37,6 +37,9 @@ FRAGMENTS = 4
 FREQUENT_SAMPLE = 16
 MAX_FREQUENT = 200_000
 
+# Documents of an n-gram and length band that all its others are compared with first.
+HUBS = 4
+
 # Bits of the filter that picks the documents to read again for exact comparison.
 FILTER_BITS = 26
 
@@ -162,16 +165,15 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, size: int = 5) -
                    .withColumn("more", F.min("mark").over(by_place) != F.max("mark").over(by_place)).where("more")
                    .groupBy("place", "mark", "n", "at").agg(F.min("doc_id").alias("id")).drop("mark"))
 
-    def could_reach(both: str) -> str:
-        """Whether two sets can still reach the threshold with so many common places up to these."""
-        return (f"least(n_a, n_b) >= {threshold} * greatest(n_a, n_b) and "
-                f"({both} + least(n_a - at_a, n_b - at_b) - 1) * {1 + threshold} >= {threshold} * (n_a + n_b) - 1e-6")
-
     band = F.floor(F.log("n") / -math.log(threshold))
-    hubs = Window.partitionBy("place", "band").orderBy(F.xxhash64("id"), "id")
-    stars = (postings.withColumn("band", band)
-             .withColumn("hub", F.first(F.struct("id", "n", "at")).over(hubs))
-             .where("id <> hub.id")
+    # The text that copies were made from shares more of its places, and with more of them, than any copy.
+    central = (postings.withColumn("often", F.log(F.count("*").over(by_place))).groupBy("id")
+               .agg(F.sum("often").alias("often")))
+    hubs = (Window.partitionBy("place", "band").orderBy(F.desc(F.col("often") / F.col("n")), "id")
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    stars = (postings.join(central, "id").withColumn("band", band)
+             .withColumn("hubs", F.array(*[F.nth_value(F.struct("id", "n"), i + 1).over(hubs) for i in range(HUBS)]))
+             .select("id", "n", F.explode("hubs").alias("hub")).where("id <> hub.id")
              .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b"))
              .agg(F.count("*").alias("both"), F.max("n").alias("n_a"), F.max("hub.n").alias("n_b"))
              .where(f"both >= {(1 - threshold) / 4} * greatest(n_a, n_b)"))
@@ -197,8 +199,16 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, size: int = 5) -
                     .otherwise(F.struct(F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"),
                                         F.col("at_b").alias("at_a"), F.col("at_a").alias("at_b"))).alias("s"))
             .groupBy("a", "b").agg(F.count("*").alias("both"), F.max("s.n_a").alias("n_a"), F.max("s.n_b").alias("n_b"),
-                                   F.max("s.at_a").alias("at_a"), F.max("s.at_b").alias("at_b"))
-            .where(could_reach("both")))
+                                   F.max("s.at_a").alias("at_a"), F.max("s.at_b").alias("at_b")))
+    # All common places up to the end of the prefix that ends first are counted; beyond, at most the rest can follow.
+    ends = sets.where("n > 0 and size(prefix) > 0").select(
+        "doc_id", F.element_at("prefix", -1).alias("end"), (F.col("n") - F.size("prefix")).alias("after"))
+    for side in ("a", "b"):
+        rest = rest.join(ends.select(F.col("doc_id").alias(side), F.col("end").alias(f"end_{side}"),
+                                     F.col("after").alias(f"after_{side}")), side)
+    follow = F.least(F.when(F.col("end_a") <= F.col("end_b"), F.col("after_a")).otherwise(F.col("n_a") - F.col("at_a") - 1),
+                     F.when(F.col("end_b") <= F.col("end_a"), F.col("after_b")).otherwise(F.col("n_b") - F.col("at_b") - 1))
+    rest = rest.where((F.col("both") + follow) * (1 + threshold) >= F.lit(threshold) * (F.col("n_a") + F.col("n_b")) - 1e-6)
     more = _compare(docs, pin(rest), size, frequent, threshold)
     components = connected_components(links.union(more))
     firsts = sets.groupBy("n", "mark").agg(F.min("doc_id").alias("node"))
