@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.scratch import free_shuffles_early
 from ledgerflow.llm.text_bytes import LOWER, chunks, words
 from ledgerflow.operators.lineage import pin
 
@@ -178,6 +179,7 @@ def score_texts(docs: DataFrame, learn_from: Column, states: int = 8, rounds: in
                        for _, _, data, offsets in chunks(batch.column("text"), 1 << 21)]
             yield pa.RecordBatch.from_arrays([pa.array(streams, pa.binary())], names=["classes"])
 
+    free_shuffles_early(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     learnt = docs.where(learn_from).select("text")
     counts = pin(learnt.mapInArrow(count, "word long, class long, n long")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.scratch import free_shuffles_early
 from ledgerflow.llm.text_bytes import chunks, mix, words
 from ledgerflow.operators.lineage import pin
 
@@ -133,6 +134,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, size: int = 5) -
 
     ``component_id`` is the smallest ``doc_id`` that links of similar documents lead to.
     """
+    free_shuffles_early(docs.sparkSession)
     frequent = _frequent(docs, size)
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -199,7 +201,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, size: int = 5) -
                     .otherwise(F.struct(F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"),
                                         F.col("at_b").alias("at_a"), F.col("at_a").alias("at_b"))).alias("s"))
             .groupBy("a", "b").agg(F.count("*").alias("both"), F.max("s.n_a").alias("n_a"), F.max("s.n_b").alias("n_b"),
-                                   F.max("s.at_a").alias("at_a"), F.max("s.at_b").alias("at_b")))
+                                   F.max("s.at_a").alias("at_a"), F.max("s.at_b").alias("at_b"))
+            .where(f"(both + least(n_a - at_a, n_b - at_b) - 1) * {1 + threshold} >= {threshold} * (n_a + n_b) - 1e-6"))
     # All common places up to the end of the prefix that ends first are counted; beyond, at most the rest can follow.
     ends = sets.where("n > 0 and size(prefix) > 0").select(
         "doc_id", F.element_at("prefix", -1).alias("end"), (F.col("n") - F.size("prefix")).alias("after"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.scratch import free_shuffles_early
 from ledgerflow.operators.lineage import pin
 
 
@@ -148,6 +149,7 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, n: int = 5) -> DataFra
 
     ``vectors`` has ``vec_id, embedding``.
     """
+    free_shuffles_early(vectors.sparkSession)
     rows = usable(vectors.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
     first = Window.partitionBy("vector").orderBy("id")
     ranked = pin(rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= n + 1))

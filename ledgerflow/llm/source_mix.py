@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.scratch import free_shuffles_early
 from ledgerflow.operators.lineage import pin
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -120,6 +121,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), m
     ``copies`` says how often the mix takes the document (0 to ``max_repeats``).
     Sources in code-point order take the ``weights`` in turn.
     """
+    free_shuffles_early(docs.sparkSession)
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
     sized = pin(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                             .cast("long").alias("size"))

@@ -30,10 +30,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.scratch import free_shuffles_early
 from ledgerflow.llm.text_bytes import chunks, mix, ragged, word_hashes
 from ledgerflow.operators.lineage import pin
 
-GRAM = 24
+GRAM = 40
 
 # Starts worked on at once; with 20 bits for a place, 44 bits of hash choose the anchor.
 SLICE = 1 << 19
@@ -46,12 +47,12 @@ SPAN = 1 << 16
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each position, built by doubling."""
     h, step = data.astype(np.uint64) + np.uint64(1), np.array([0x9E3779B97F4A7C15], np.uint64)
-    for size in (1, 2, 4, 8):
+    for size in (1, 2, 4, 8, 16):
         h = h[:-size] * step + h[size:]
         step = step * step
         if size == 4:
             eight = h
-    return mix(h[:-8] * step + eight[16:])
+    return mix(h[:-8] * step + eight[32:])
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -201,6 +202,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     ``kept`` holds the remaining bytes, ``n_spans`` counts the stretches removed.
     """
+    free_shuffles_early(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     stretches = pin(_stretches(docs, length))
     single = _repeated_suffixes(docs, stretches.where("edge").select("doc_id", "span"), length)
