@@ -32,10 +32,10 @@ FILL_LIMIT = 1 << 16
 SLICES = 1024
 
 
-def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, copies: int = 1) -> np.ndarray:
     """How many documents of each length to take so that their words come as near to ``budget`` as can be.
 
-    Never over the budget, except that nothing is taken from an empty list.
+    Never over the budget.  Up to ``copies`` of a document may go, where single ones leave a gap.
     """
     order = np.argsort(-lengths)
     total = int((lengths * counts).sum())
@@ -50,7 +50,7 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
         if rest <= FILL_LIMIT:
             break
         if lengths[i] > 0:
-            more = min(int(counts[i] - taken[i]), rest // int(lengths[i]))
+            more = min(int(copies * counts[i] - taken[i]), rest // int(lengths[i]))
             taken[i] += more
             rest -= more * int(lengths[i])
     rest = min(rest, FILL_LIMIT)
@@ -63,7 +63,7 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
         if reached[rest]:
             break
         size, times = int(lengths[i]), 1
-        free = min(int(counts[i] - taken[i]), rest // size) if size else 0
+        free = min(int(copies * counts[i] - taken[i]), rest // size) if size else 0
         while free > 0:
             times = min(times, free)
             words = size * times
@@ -105,13 +105,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: in
                        .otherwise(F.col("weight") * left / open_weight).alias("target"))
 
 
-def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(rows: pd.DataFrame, max_repeats: int) -> pd.DataFrame:
     """Quotas by length for one source: at most one row for each distinct document length."""
     size, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
     repeats = int(target // size) if size else 0
-    quota = fit_lengths(rows["size"].to_numpy(), rows["n"].to_numpy(), round(target - repeats * size))
+    n = rows["n"].to_numpy()
+    quota = fit_lengths(rows["size"].to_numpy(), n, round(target - repeats * size), max(1, max_repeats - repeats))
     return pd.DataFrame({"source": rows["source"], "size": rows["size"], "source_size": size, "target": target,
-                         "repeats": repeats, "quota": quota})
+                         "repeats": repeats + quota // n, "quota": quota % n})
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_repeats: int = 3,
@@ -132,7 +133,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), m
     quotas = (lengths.alias("l").join(targets.alias("t"), F.expr("l.source <=> t.source"))
               .select("l.source", "size", "n", "source_size", "target")
               .groupBy("source").applyInPandas(
-                  _fit_source, "source string, size long, source_size long, target double, repeats int, quota long"))
+                  lambda rows: _fit_source(rows, max_repeats), "source string, size long, source_size long, target double, repeats int, quota long"))
     preceding = (Window.partitionBy("source", "size").orderBy("slice")
                  .rowsBetween(Window.unboundedPreceding, -1))
     cells = (cells.withColumn("before", F.coalesce(F.sum("n").over(preceding), F.lit(0))).alias("c")
