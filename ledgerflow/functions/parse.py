@@ -34,6 +34,11 @@ def parse_money(col: Column | str, data_type: str = MONEY) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast(data_type))
 
 
+def is_plain_decimal(col: Column | str) -> Column:
+    """Whether the stripped text is a plain decimal of any size; null for null."""
+    return strip_ws(col).rlike(PLAIN_DECIMAL_PATTERN)
+
+
 def month_key(date_col: Column | str) -> Column:
     """Calendar month of a date as ``yyyy-MM`` text."""
     return F.date_format(_as_column(date_col), "yyyy-MM")

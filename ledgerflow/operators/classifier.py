@@ -24,6 +24,7 @@ NUM_FEATURES = 1 << 16
 MAX_ITERATIONS = 30
 REGULARISATION = 0.001
 HOLDOUT_MODULUS = 5
+MAX_TRAINING_ROWS = 500_000
 
 
 def _features_text() -> Column:
@@ -49,8 +50,14 @@ def prepare(gastos: DataFrame) -> DataFrame:
     )
 
 
-def fit(labelled: DataFrame) -> PipelineModel:
-    """Fit tokenizer, hashing, label index and the regression on labelled rows."""
+def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
+    """Fit tokenizer, hashing, label index and the regression on about ``max_rows`` labelled rows at most.
+
+    Larger ledgers are sampled by a hash of the expense ids.
+    """
+    rows = labelled.count()
+    if rows > max_rows:
+        labelled = labelled.where(F.pmod(F.xxhash64("expense_id"), F.lit(rows)) < max_rows)
     indexer = StringIndexer(inputCol="etiqueta", outputCol="label", handleInvalid="error")
     tokenizer = RegexTokenizer(inputCol="texto", outputCol="palabras", pattern=r"[\s\p{Punct}]+")
     hashing = HashingTF(inputCol="palabras", outputCol="features", numFeatures=NUM_FEATURES, binary=True)

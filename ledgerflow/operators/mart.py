@@ -83,14 +83,8 @@ def build_mart(spark: SparkSession, ventas: DataFrame, gastos: DataFrame, banco:
     """
     raw = {"ventas": ventas, "gastos": gastos, "banco": banco, "cxc": cxc}
     moves = movements.movements(ventas, gastos)
-    # numbering the dimensions writes only checkpoints, never a mart table, so it
-    # runs beside the validation; the validation result still gates every write
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        checked = pool.submit(validation.enforce, raw)
-        numbered = pool.submit(lambda: (dimensions.category_dimension(moves), dimensions.entity_dimension(moves)))
-        checked.result()
-        categories, entities = numbered.result()
-    tables = mart_tables(moves, movements.bank_movements(banco), cxc, categories, entities)
+    validation.enforce(raw)  # ends before any file is written, checkpoints included
+    tables = mart_tables(moves, movements.bank_movements(banco), cxc)
     return _write_and_publish(spark, tables, out_dir, concurrent_writes)
 
 

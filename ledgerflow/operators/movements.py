@@ -98,15 +98,18 @@ def bank_movements(banco: DataFrame) -> DataFrame:
     """The bank feed typed and trimmed, one row per delivered row (repeats kept).
 
     ``monto`` keeps its sign (negative for outflows); ``recibido`` passes through.
+    Plain exports may lack ``recibido`` (then null) and ``moneda`` (then CRC).
     """
+    received = F.col("recibido") if "recibido" in banco.columns else F.lit(None).cast("timestamp_ntz")
+    currency = strip_ws("moneda") if "moneda" in banco.columns else F.lit("CRC")
     return banco.select(
         F.col("move_id"),
         parse_iso_date("fecha").alias("fecha"),
         strip_ws("descripcion").alias("descripcion"),
         strip_ws("tipo").alias("tipo"),
-        strip_ws("moneda").alias("moneda"),
+        currency.alias("moneda"),
         parse_money("monto").alias("monto"),
-        F.col("recibido"),
+        received.alias("recibido"),
     )
 
 
@@ -124,6 +127,6 @@ def unique_bank_movements(banco: DataFrame, columns=BANK_COLUMNS) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in keep])
     return (
         typed.groupBy("move_id")
-        .agg(F.min_by(payload, F.col("recibido")).alias("m"))
+        .agg(F.min_by(payload, F.struct("recibido")).alias("m"))
         .select("move_id", *[F.col(f"m.{c}").alias(c) for c in keep])
     )

@@ -111,23 +111,25 @@ MOVEMENT_ATTRIBUTES = ("tipo", "origen", "categoria", "entidad", "estado", "mone
 
 def star_slice(movements: DataFrame, by, calendar: DataFrame | None = None,
                categories: DataFrame | None = None, entities: DataFrame | None = None,
-               where=None, max_dimension_rows: int | None = None) -> DataFrame:
+               where=None, where_on=(), max_dimension_rows: int | None = None) -> DataFrame:
     """Income, expense, profit and row count grouped by any star-schema attributes.
 
     ``by`` may name calendar attributes (needs ``calendar``), ``categoria_id``
     (needs ``categories``), ``entidad_id`` (needs ``entities``) and movement
     columns.  Movements are first summed per the keys those attributes hang
     on, so each dimension joins an aggregate, never ledger rows.  ``where`` is
-    an optional filter on the grouped attributes.
+    an optional filter on the grouped attributes and on those that ``where_on``
+    names in addition.
     """
     by = list(by)
-    cal_attrs = [c for c in by if c in CALENDAR_ATTRIBUTES]
-    keys = [c for c in by if c in MOVEMENT_ATTRIBUTES]
+    known = list(dict.fromkeys([*by, *where_on]))
+    cal_attrs = [c for c in known if c in CALENDAR_ATTRIBUTES]
+    keys = [c for c in known if c in MOVEMENT_ATTRIBUTES]
     if cal_attrs:
         keys.append("fecha")
-    if "categoria_id" in by:
+    if "categoria_id" in known:
         keys += [k for k in ("tipo", "categoria") if k not in keys]
-    if "entidad_id" in by:
+    if "entidad_id" in known:
         keys += [k for k in ("entidad",) if k not in keys]
     per = movements.groupBy(*keys).agg(
         _sum_if(F.col("tipo") == "Ingreso").alias("_in"),
@@ -138,9 +140,9 @@ def star_slice(movements: DataFrame, by, calendar: DataFrame | None = None,
     if cal_attrs:
         cal = small(calendar.select("fecha", *cal_attrs))
         per = per.join(cal, "fecha", "inner")
-    if "categoria_id" in by:
+    if "categoria_id" in known:
         per = lookup(per, small(categories.select("tipo", "categoria", "categoria_id")), ["tipo", "categoria"])
-    if "entidad_id" in by:
+    if "entidad_id" in known:
         per = lookup(per, small(entities.select("entidad", "entidad_id")), ["entidad"])
     if where is not None:
         per = per.filter(where)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_iso_date, parse_money
+from ledgerflow.functions.parse import is_plain_decimal
 from ledgerflow.operators.movements import MissingColumnError
 
 
@@ -52,9 +53,13 @@ class LedgerValidationError(ValueError):
     """A blocking column has missing or unparseable values, or is absent."""
 
 
-def _invalid(check: Check):
-    parsed = parse_iso_date(check.columna) if check.kind == "date" else parse_money(check.columna)
-    return parsed.isNull()
+def _invalid(check: Check, gate: bool = False):
+    """Whether a value is no date or plain decimal; the gate also rejects amounts too large for a ledger."""
+    if check.kind == "date":
+        return parse_iso_date(check.columna).isNull()
+    if gate:
+        return parse_money(check.columna).isNull()
+    return ~F.coalesce(is_plain_decimal(check.columna), F.lit(False))
 
 
 def _in_gate(check: Check, gate: bool):
@@ -88,7 +93,7 @@ def validation_report(tables: dict[str, DataFrame], gate: bool = False,
         checks = [c for c in CHECKS if c.tabla == tabla]
         counts = tables[tabla].agg(
             F.count(F.lit(1)).alias("filas"),
-            *[F.count_if(_invalid(c) & _in_gate(c, gate)).alias(f"bad_{i}") for i, c in enumerate(checks)],
+            *[F.count_if(_invalid(c, gate) & _in_gate(c, gate)).alias(f"bad_{i}") for i, c in enumerate(checks)],
         )
         rows = F.explode(F.array(*[
             F.struct(
@@ -107,7 +112,13 @@ def validation_report(tables: dict[str, DataFrame], gate: bool = False,
 
 
 def invalid_date_examples(tables: dict[str, DataFrame], limit: int = EXAMPLE_LIMIT) -> DataFrame:
-    """The first ``limit`` invalid rows of each date column, by documento then valor.
+    """The first ``limit`` invalid rows of each date column, by documento then valor."""
+    return invalid_examples(tables, [c for c in CHECKS if c.kind == "date"], limit)
+
+
+def invalid_examples(tables: dict[str, DataFrame], checks: list[Check], limit: int = EXAMPLE_LIMIT,
+                     gate: bool = False) -> DataFrame:
+    """The first ``limit`` invalid rows of each checked column; absent id or customer columns are null.
 
     The per-column top-k is a ``row_number`` filter, which Spark plans as a
     partial group limit before the shuffle, so a column full of junk ships at
@@ -115,16 +126,17 @@ def invalid_date_examples(tables: dict[str, DataFrame], limit: int = EXAMPLE_LIM
     """
     _require(tables)
     parts = []
-    for check in (c for c in CHECKS if c.kind == "date"):
+    for check in checks:
         df = tables[check.tabla]
-        cliente = CUSTOMER_COLUMN.get(check.tabla)
+        document, cliente = (F.col(name) if name in df.columns else F.lit(None)
+                             for name in (DOCUMENT_COLUMN[check.tabla], CUSTOMER_COLUMN.get(check.tabla)))
         parts.append(
-            df.filter(_invalid(check)).select(
+            df.filter(_invalid(check, gate) & _in_gate(check, gate)).select(
                 F.lit(check.tabla).alias("tabla"),
                 F.lit(check.columna).alias("columna"),
-                F.col(DOCUMENT_COLUMN[check.tabla]).cast("string").alias("documento"),
+                document.cast("string").alias("documento"),
                 F.col(check.columna).cast("string").alias("valor"),
-                (F.col(cliente) if cliente else F.lit(None)).cast("string").alias("cliente"),
+                cliente.cast("string").alias("cliente"),
             )
         )
     rows = parts[0]
@@ -143,13 +155,14 @@ def enforce(tables: dict[str, DataFrame]) -> list:
     """Raise ``LedgerValidationError`` when a blocking column has invalid rows.
 
     The message names each failing column with its count and up to fifteen
-    example rows for date columns.  Returns the collected report otherwise.
+    example rows.  Returns the collected report otherwise.
     """
     report = validation_report(tables, gate=True).collect()
     failing = [r for r in report if r["bloquea"] and r["invalidos"] > 0]
     if not failing:
         return report
-    examples = invalid_date_examples(tables).collect()
+    failed = {(r["tabla"], r["columna"]) for r in failing}
+    examples = invalid_examples(tables, [c for c in CHECKS if (c.tabla, c.columna) in failed], gate=True).collect()
     lines = []
     for r in failing:
         lines.append(f"{r['tabla']}.{r['columna']}: {r['invalidos']} of {r['filas']} rows missing or unparseable")

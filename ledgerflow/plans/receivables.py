@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import aging, receivables
+from ledgerflow.operators.lineage import new_run_id, work_path
 from ledgerflow.plans.context import Ledgers
 
 # Closing date of the receivables snapshot used by the indicator jobs.
@@ -35,8 +36,13 @@ def aging_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receivables the aging drops because their due date is missing or invalid."""
-    return aging.rejected_receivables(Ledgers(spark, data_dir).cxc)
+    """Receivables the aging drops because their due date is missing or invalid.
+
+    They are written to a new quarantine table under the shared folder and returned from it.
+    """
+    path = work_path(spark, "quarantine", f"cxc-{new_run_id()}")
+    aging.rejected_receivables(Ledgers(spark, data_dir).cxc).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def receivables_aging_at(spark: SparkSession, data_dir: str) -> DataFrame:

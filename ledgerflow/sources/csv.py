@@ -45,5 +45,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("dateFormat", "yyyy-MM-dd")
         .option("quoteAll", "false")
         .option("escapeQuotes", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
