@@ -161,19 +161,20 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, size: int = 5) -
 
     sets = pin(docs.select("doc_id", "text").mapInArrow(
         prefixes, "doc_id long, n long, mark long, prefix array<long>"))
-    by_place = Window.partitionBy("place")
-    # Places that at least two different sets have, with the smallest document of each set.
+    by_place, by_id = Window.partitionBy("place"), Window.partitionBy("id")
+    # Places that at least two different sets have, with the smallest document of each set.  ``before`` counts a
+    # document's shared places ahead of this one.  The text that copies were made from shares more of its places,
+    # and with more of them, than any copy: it is the most ``central``.
     postings = pin(sets.select("doc_id", "n", "mark", F.posexplode("prefix").alias("at", "place"))
                    .withColumn("more", F.min("mark").over(by_place) != F.max("mark").over(by_place)).where("more")
-                   .groupBy("place", "mark", "n", "at").agg(F.min("doc_id").alias("id")).drop("mark"))
+                   .groupBy("place", "mark", "n", "at").agg(F.min("doc_id").alias("id"))
+                   .withColumn("often", F.log(F.count("*").over(by_place)))
+                   .select("place", "id", "n", "at", (F.row_number().over(by_id.orderBy("at")) - 1).alias("before"),
+                           (F.sum("often").over(by_id) / F.col("n")).cast("float").alias("central")))
 
-    band = F.floor(F.log("n") / -math.log(threshold))
-    # The text that copies were made from shares more of its places, and with more of them, than any copy.
-    central = (postings.withColumn("often", F.log(F.count("*").over(by_place))).groupBy("id")
-               .agg(F.sum("often").alias("often")))
-    hubs = (Window.partitionBy("place", "band").orderBy(F.desc(F.col("often") / F.col("n")), "id")
+    hubs = (Window.partitionBy("place", "band").orderBy(F.desc("central"), "id")
             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    stars = (postings.join(central, "id").withColumn("band", band)
+    stars = (postings.withColumn("band", F.floor(F.log("n") / -math.log(threshold)))
              .withColumn("hubs", F.array(*[F.nth_value(F.struct("id", "n"), i + 1).over(hubs) for i in range(HUBS)]))
              .select("id", "n", F.explode("hubs").alias("hub")).where("id <> hub.id")
              .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b"))
@@ -182,7 +183,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, size: int = 5) -
     links = pin(_compare(docs, pin(stars), size, frequent, threshold))
 
     labels = connected_components(links)
-    labelled = (postings.join(labels.withColumnRenamed("node", "id"), "id", "left")
+    labelled = (postings.drop("central").join(labels.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
     # Of each place, the component with most sets need not be compared within itself.
     largest = (labelled.groupBy("place", "component").count().groupBy("place")
@@ -190,12 +191,17 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, size: int = 5) -
                .where("components > 1").select("place", F.col("top.component").alias("top")))
     open_places = pin(labelled.join(largest, "place"))
     others = open_places.where("component <> top").select(
-        "place", "component", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"))
+        "place", "component", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"),
+        F.col("before").alias("before_a"))
     every = open_places.select("place", F.col("component").alias("component_b"), "top",
-                               F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"))
+                               F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"),
+                               F.col("before").alias("before_b"))
+    # What two sets have in common ahead of a common place, both share there; behind it, at most the shorter rest follows.
     rest = (others.join(every, "place")
             .where("component <> component_b and (component_b = top or a < b) "
-                   "and least(n_a, n_b) >= " + f"{threshold} * greatest(n_a, n_b)")
+                   f"and least(n_a, n_b) >= {threshold} * greatest(n_a, n_b) "
+                   f"and (least(before_a, before_b) + least(n_a - at_a, n_b - at_b)) * {1 + threshold} "
+                   f">= {threshold} * (n_a + n_b) - 1e-6")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
                     F.when(F.col("a") < F.col("b"), F.struct("n_a", "n_b", "at_a", "at_b"))
                     .otherwise(F.struct(F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"),
