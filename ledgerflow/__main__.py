@@ -2,6 +2,7 @@
 
     python -m ledgerflow monthly_summary /data/ledgers                # print the result
     python -m ledgerflow fact_movements /data/ledgers --out /data/out  # write it as Parquet
+    python -m ledgerflow monthly_summary /data/exports --format csv    # read CSV exports
     python -m ledgerflow --list                                        # list the jobs
 
 The session comes from ``spark-submit`` or the local defaults; set
@@ -17,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerflow.plans import billing, cash, mart, quality, receivables, reports, star
+from ledgerflow.plans.context import FORMAT_SETTING
 
 MODULES = (star, receivables, quality, billing, cash, reports, mart)
 
@@ -37,6 +39,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?", help="job name, for example monthly_summary")
     parser.add_argument("data_dir", nargs="?", help="folder holding the ledger tables")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--format", choices=("parquet", "csv"), help="file format of the tables (default parquet)")
     parser.add_argument("--rows", type=int, default=50, help="rows to print (default 50)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -48,6 +51,8 @@ def main(argv=None) -> int:
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
     spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
+    if args.format:
+        spark.conf.set(FORMAT_SETTING, args.format)
     result = registry[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -14,14 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import dimensions, movements
 from ledgerflow.sources import read_table
 
+# Session setting that names the file format of all jobs' tables: parquet (default) or csv.
+FORMAT_SETTING = "spark.ledgerflow.format"
+
 
 class Ledgers:
-    """The tables of ``data_dir`` and the mart built from them."""
+    """The tables of ``data_dir`` and the mart built from them.
+
+    ``fmt`` is ``parquet`` or ``csv``; without it, the session's ``FORMAT_SETTING`` holds.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.fmt = fmt
+        self.fmt = fmt or spark.conf.get(FORMAT_SETTING, "parquet")
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:

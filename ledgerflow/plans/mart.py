@@ -1,4 +1,4 @@
-"""Mart jobs: the full validated rebuild and the CSV export of the fact table."""
+"""Mart jobs: the full validated rebuild and its CSV exports."""
 
 from __future__ import annotations
 
@@ -34,3 +34,15 @@ def export_mart_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_csv(Ledgers(spark, data_dir).fact, target)
     return read_csv_text(spark, target)
 
+
+def export_published_mart(spark: SparkSession, mart_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the seven tables of the mart published in ``mart_dir`` as CSV; returns each table's new folder.
+
+    All tables come from one published version, also when a rebuild ends meanwhile.
+    """
+    version = mart.current_version(spark, mart_dir)
+    run = f"export={mart.run_id()}"
+    folders = {name: join_path(out_dir, run, name) for name, _ in mart.MART_TABLES}
+    for name, folder in folders.items():
+        write_csv(spark.read.parquet(join_path(mart_dir, mart.VERSIONS, version, name)), folder)
+    return folders

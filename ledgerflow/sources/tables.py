@@ -5,12 +5,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.sources.csv import read_csv_text
 
 # The four exported ledgers and the three typed side tables.
 LEDGERS = ("ventas", "gastos", "banco", "cxc", "pagos", "contratos", "factores")
 
+# Columns that are not text, by table; a CSV export is cast to them.
+TYPED_COLUMNS = {
+    "banco": {"recibido": "timestamp_ntz"},
+    "pagos": {"pago_id": "bigint", "fecha": "date", "monto": "decimal(18,2)"},
+    "contratos": {"contrato_id": "bigint", "monto": "decimal(18,2)", "dia_cobro": "int", "inicio": "date", "fin": "date"},
+    "factores": {"mes": "int", "factor": "decimal(6,3)"},
+}
+
 
 def _join(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name if "://" in base else os.path.join(base, name)
@@ -21,7 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     """Read table ``name`` from ``data_dir``.
 
     ``fmt='parquet'`` reads ``<data_dir>/<name>.parquet``; ``fmt='csv'`` reads
-    ``<data_dir>/<name>.csv`` (a file or a folder of parts) as text columns.
+    ``<data_dir>/<name>.csv`` (a file or a folder of parts) as text columns,
+    apart from ``TYPED_COLUMNS``, where a malformed value is an error.
     With ``spread``, an input that arrives in very few splits (one large row
     group, one CSV file) is spread round-robin over the default parallelism, so
     parsing is not left to a single task.  Inputs with enough splits are
@@ -31,6 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
         df = spark.read.parquet(_join(data_dir, f"{name}.parquet"))
     elif fmt == "csv":
         df = read_csv_text(spark, _join(data_dir, f"{name}.csv"))
+        df = df.withColumns({column: F.col(column).cast(kind) for column, kind in TYPED_COLUMNS.get(name, {}).items()
+                             if column in df.columns})
     else:
         raise ValueError(f"unsupported table format: {fmt}")
     return spread_small_splits(df) if spread else df

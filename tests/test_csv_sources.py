@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ledgerflow.operators import movements
-from ledgerflow.plans import star
-from ledgerflow.plans.context import Ledgers
-from ledgerflow.sources import read_table, write_csv
+from ledgerflow.operators.mart import MART_TABLES
+from ledgerflow.plans import billing, mart, star
+from ledgerflow.plans.context import FORMAT_SETTING, Ledgers
+from ledgerflow.sources import read_csv_text, read_table, write_csv
 
 
 def write_text(folder, name, text):
@@ -50,6 +51,25 @@ def test_jobs_run_on_csv_ledgers(spark):
     assert {r["entidad"] for r in books.entities.collect()} == {"Acme \"Norte\"", "NA", "Proveedor"}
 
 
+def test_session_setting_makes_jobs_read_csv(spark, scratch_dir):
+    folder = csv_folder()
+    write_text(folder, "contratos",
+               "contrato_id,tipo,entidad,concepto,categoria,moneda,monto,dia_cobro,inicio,fin\n"
+               "1,Gasto,Proveedor,Hosting,Software,USD,20.50,31,2025-01-01,\n")
+    spark.conf.set(FORMAT_SETTING, "csv")
+    try:
+        summary = star.monthly_summary(spark, folder).collect()
+        charges = billing.recurring_schedule(spark, folder)
+        assert charges.count() > 0 and dict(charges.dtypes)["monto"].startswith("decimal")
+        built = {r["tabla"]: r["filas"] for r in mart.build_ledger_mart(spark, folder, scratch_dir).collect()}
+    finally:
+        spark.conf.unset(FORMAT_SETTING)
+    assert [r["utilidad"] for r in summary] == [Decimal("129.50")]
+    folders = mart.export_published_mart(spark, scratch_dir, os.path.join(scratch_dir, "csv"))
+    assert {name: read_csv_text(spark, path).count() for name, path in folders.items()} == built
+    assert set(built) == {name for name, _ in MART_TABLES}
+
+
 def test_csv_sink_round_trip(spark):
     folder = csv_folder()
     fact = Ledgers(spark, folder, fmt="csv").fact
