@@ -5,7 +5,8 @@ Each source gets a share of the total word budget by its weight, at most
 again among the others.  A source's budget is met in two parts: whole repeats
 of all its documents, and a rest for which a subset of documents is chosen.  The
 subset is fitted on the counts of documents by exact length: a proportional
-share of every length, then a bounded-knapsack fill of what is left.  Which
+share of every length, then a bounded-knapsack fill of what is left.  Further
+copies go only into a gap that no other document fits.  Which
 documents of a length are taken follows a seeded hash of their ids, so reruns
 agree.
 
@@ -32,28 +33,20 @@ FILL_LIMIT = 1 << 16
 SLICES = 1024
 
 
-def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, copies: int = 1) -> np.ndarray:
-    """How many documents of each length to take so that their words come as near to ``budget`` as can be.
+def _fill(lengths: np.ndarray, order: np.ndarray, free: np.ndarray, rest: int) -> tuple[np.ndarray, int]:
+    """How many more documents of each length fill ``rest`` best, at most ``free`` of them, and the words still missing.
 
-    Never over the budget.  Up to ``copies`` of a document may go, where single ones leave a gap.
+    Where several choices fill it equally, the lengths first in ``order`` are taken.
     """
-    order = np.argsort(-lengths)
-    total = int((lengths * counts).sum())
-    taken = np.zeros(len(lengths), dtype=np.int64)
-    if budget <= 0 or total <= 0:
-        return taken
-    if budget >= total:
-        return counts.copy()
-    taken = np.array([int(c) * int(budget) // total for c in counts], dtype=np.int64)
-    rest = int(budget - (taken * lengths).sum())
+    more = np.zeros(len(lengths), dtype=np.int64)
     for i in order:
         if rest <= FILL_LIMIT:
             break
         if lengths[i] > 0:
-            more = min(int(copies * counts[i] - taken[i]), rest // int(lengths[i]))
-            taken[i] += more
-            rest -= more * int(lengths[i])
-    rest = min(rest, FILL_LIMIT)
+            more[i] = min(int(free[i]), rest // int(lengths[i]))
+            rest -= int(more[i] * lengths[i])
+    if rest > FILL_LIMIT:
+        return more, rest
     # Reachable sums; for each, the step (an index of a length and a multiple) that first reached it.
     reached = np.zeros(rest + 1, dtype=bool)
     reached[0] = True
@@ -63,22 +56,49 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, copies: in
         if reached[rest]:
             break
         size, times = int(lengths[i]), 1
-        free = min(int(copies * counts[i] - taken[i]), rest // size) if size else 0
-        while free > 0:
-            times = min(times, free)
+        left = min(int(free[i] - more[i]), rest // size) if size else 0
+        while left > 0:
+            times = min(times, left)
             words = size * times
             new = np.flatnonzero(reached[:-words] & ~reached[words:]) + words
             reached[new] = True
             step[new] = len(steps)
             steps.append((i, times, words))
-            free -= times
+            left -= times
             times *= 2
-    at = int(np.flatnonzero(reached)[-1])
+    best = at = int(np.flatnonzero(reached)[-1])
     while at > 0:
         i, times, words = steps[step[at]]
-        taken[i] += times
+        more[i] += times
         at -= words
-    return taken
+    return more, rest - best
+
+
+def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, copies: int = 1) -> np.ndarray:
+    """How many documents of each length to take so that their words come as near to ``budget`` as can be.
+
+    Never over the budget.  Single documents are fitted first; up to ``copies`` of
+    a document go only into the gap that they leave.
+    """
+    total = int((lengths * counts).sum())
+    if budget <= 0 or total <= 0:
+        return np.zeros(len(lengths), dtype=np.int64)
+    if budget >= total:
+        return counts.copy()
+    order = np.argsort(-lengths, kind="stable")
+    fits = []
+    # The fill can only add documents: if it leaves a gap, a smaller share gives it more of them to choose from.
+    for share in (budget, max(0, budget - FILL_LIMIT)):
+        # Shares are rounded over all longer documents together, so lengths that occur once get theirs as well.
+        upto = np.array([int(n) * share // total for n in np.cumsum(counts[order])], dtype=np.int64)
+        taken = np.zeros(len(lengths), dtype=np.int64)
+        taken[order] = np.diff(upto, prepend=0)
+        more, gap = _fill(lengths, order, counts - taken, int(budget - (taken * lengths).sum()))
+        fits.append((gap, taken + more))
+        if gap == 0:
+            break
+    gap, taken = min(fits, key=lambda fit: fit[0])
+    return taken + _fill(lengths, order, copies * counts - taken, gap)[0] if gap and copies > 1 else taken
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: int) -> DataFrame:

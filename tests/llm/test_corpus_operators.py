@@ -110,6 +110,19 @@ def test_length_fit_is_exact_where_possible():
         assert budget - (taken * lengths).sum() <= 4 or budget not in sums
 
 
+@pytest.mark.parametrize("lengths", [np.arange(1, 41), np.arange(200, 900), np.array([50, 40, 3])])
+def test_documents_repeat_only_where_no_single_one_fits(lengths):
+    counts = np.ones(len(lengths), dtype=np.int64)
+    for share in (0.3, 0.6, 0.97):
+        budget = int(lengths.sum() * share)
+        single, taken = (fit_lengths(lengths, counts, budget, copies) for copies in (1, 3))
+        gap = budget - (single * lengths).sum()
+        assert (taken >= single).all() and ((taken - single) * lengths).sum() <= gap
+        assert (taken <= 1).all() or (lengths[taken == 0] > gap).all()
+        assert len(lengths) < 9 or gap == 0
+        assert len(lengths) < 99 or abs(taken.mean() - share) < 0.1  # long and short ones alike
+
+
 def test_hidden_markov_scores(docs):
     learnt = [i for i in range(len(TEXTS)) if i % 4]
     counts = Counter(token for i in learnt for token in [*_words(TEXTS[i]), None])
