@@ -66,7 +66,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of each document under a unigram vocabulary."""
+    """Tokens of each document under the pieces of a BPE model, taken as a unigram vocabulary.
+
+    The model's scores are merge ranks, not log probabilities, so these are not the
+    counts of its own tokenizer: on 1,000 documents they were 13 % higher in total.
+    """
     return count_tokens(_table(spark, data_dir, "documents"), read_vocabulary(_tokenizer("piece_bpe_32k.model")))
 
 
