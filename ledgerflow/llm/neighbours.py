@@ -2,10 +2,11 @@
 
 NN-descent builds the graph: every vector starts with chance neighbours, and in
 each round the neighbours of a vector, in both directions, are compared with one
-another and keep the nearest they meet.  A query then walks the graph greedily:
-it holds its nearest vectors so far, looks at their neighbours, and stops when
-no round brings a nearer one.  Both are Spark joins; no task holds more than the
-neighbours of its own rows.
+another and keep the nearest they meet, until a round changes few of them; larger
+tables need more rounds.  A query then walks the graph greedily: it holds its
+nearest vectors so far, many more than it returns, looks at their neighbours, and
+stops when no step brings a nearer one.  Both are Spark joins; no task holds more
+than the neighbours of its own rows.
 
 Equal vectors are one node, which stands for as many of its smallest ids as a
 result can hold.  Vectors that are null, zero, or hold null or non-finite
@@ -85,9 +86,18 @@ def compare_neighbours(groups: DataFrame, keep: int) -> DataFrame:
     return groups.mapInArrow(compare, "owner long, id long, score double")
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = 48, rounds: int = 5, keep: int = 8, seed: int = 0) -> DataFrame:
-    """``owner, id, score``: up to ``degree`` near vectors of each of ``nodes`` (``id, vector``)."""
-    codes = pin(short_codes(nodes))
+def _links(graph: DataFrame, degree: int) -> DataFrame:
+    """``group, id``: the neighbours of each vector, and the nearest ``degree`` of those it is a neighbour of."""
+    # A vector may be near to any number of others; the nearest of them bring its news.
+    backward = _nearest(graph.select(F.col("id").alias("group"), F.col("owner").alias("id"), "score"), "group", degree)
+    return graph.select(F.col("owner").alias("group"), "id").union(backward.select("group", "id")).distinct()
+
+
+def neighbour_graph(codes: DataFrame, degree: int = 48, settled: float = 0.3, keep: int = 8, seed: int = 0) -> DataFrame:
+    """``owner, id, score``: up to ``degree`` near vectors of each of ``codes`` (``id, code``).
+
+    The rounds end when one replaces at most the share ``settled`` of the neighbours.
+    """
     count = codes.count()
 
     def compared(members: DataFrame, worst: DataFrame, n: int) -> DataFrame:
@@ -101,16 +111,17 @@ def neighbour_graph(nodes: DataFrame, degree: int = 48, rounds: int = 5, keep: i
                                                         F.lit(count // (2 * degree) + 1)).alias("group")),
                               nothing, degree // 2) for i in range(2))
     graph = pin(_nearest(first.union(second).groupBy("owner", "id").agg(F.max("score").alias("score")), "owner", degree))
-    for _ in range(rounds):
-        forward = graph.select(F.col("owner").alias("group"), "id")
-        # A vector may be near to any number of others; the nearest of them bring its news.
-        backward = _nearest(graph.select(F.col("id").alias("group"), F.col("owner").alias("id"), "score"), "group", degree)
+    changed = 1.0
+    while changed > settled:
         itself = codes.select(F.col("id").alias("group"), "id")
-        members = forward.union(backward.select("group", "id")).union(itself).distinct()
         worst = (graph.groupBy(F.col("owner").alias("id")).agg(F.min("score").alias("worst"), F.count("*").alias("n"))
                  .where(F.col("n") >= degree).drop("n"))
-        found = graph.union(compared(members, worst, keep)).groupBy("owner", "id").agg(F.max("score").alias("score"))
-        graph = pin(_nearest(found, "owner", degree))
+        found = compared(_links(graph, degree).union(itself), worst, keep).withColumn("new", F.lit(True))
+        merged = (graph.withColumn("new", F.lit(False)).union(found).groupBy("owner", "id")
+                  .agg(F.max("score").alias("score"), F.bool_and("new").alias("new")))
+        marked = pin(_nearest(merged, "owner", degree))
+        changed = marked.agg(F.avg(F.col("new").cast("int"))).first()[0] or 0.0
+        graph = marked.drop("new")
     return graph
 
 
@@ -127,21 +138,45 @@ def _scores(pairs: DataFrame, queries: DataFrame, nodes: DataFrame) -> DataFrame
             .select("query", "id", "asked", "vector").mapInArrow(score, "query long, id long, score double"))
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, width: int = 16, max_steps: int = 3) -> DataFrame:
-    """``query, id, score``: the nearest ``width`` nodes that a greedy walk finds for each of ``queries``.
+def _look_around(frontier: DataFrame) -> DataFrame:
+    """``query, id, score`` of the neighbours above the query's ``worst`` score.
 
-    ``queries`` has ``query, vector, start``, the node where the walk begins.
+    ``frontier`` has ``query, asked, worst`` and the lists ``ids, codes`` of one node's neighbours.
     """
-    edges = graph.select(F.col("owner").alias("from"), "id").union(graph.select(F.col("id"), F.col("owner"))).distinct()
-    held = pin(_scores(queries.select("query", F.col("start").alias("id")), queries, nodes).withColumn("new", F.lit(True)))
-    for _ in range(max_steps):
-        seen = (held.where("new").select("query", F.col("id").alias("from")).join(edges, "from")
-                .select("query", "id").distinct().join(held, ["query", "id"], "left_anti"))
-        found = _scores(seen, queries, nodes).withColumn("new", F.lit(True))
-        held = pin(_nearest(held.withColumn("new", F.lit(False)).union(found), "query", width))
-        if held.where("new").isEmpty():
-            break
-    return held.drop("new")
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            queries, others, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+            worst = batch.column("worst").to_numpy()
+            for i, (query, asked, ids, codes) in enumerate(zip(*map(batch.column, ("query", "asked", "ids", "codes")))):
+                own = np.frombuffer(asked.as_py(), np.int8).astype(np.float32)
+                rows = np.frombuffer(codes.as_py(), np.int8).reshape(-1, len(own)).astype(np.float32)
+                score = (rows @ own / np.sqrt(np.einsum("ij,ij->i", rows, rows) * (own @ own))).astype(np.float64)
+                near = np.flatnonzero(score > worst[i] + 1e-6)
+                queries.append(np.full(len(near), query.as_py()))
+                others.append(ids.values.to_numpy()[near])
+                scores.append(score[near])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (queries, others, scores)],
+                                             names=["query", "id", "score"])
+
+    return frontier.select("query", "asked", "worst", "ids", "codes").mapInArrow(look, "query long, id long, score double")
+
+
+def search(graph: DataFrame, codes: DataFrame, starts: DataFrame, degree: int = 48, width: int = 256) -> DataFrame:
+    """``query, id``: the nearest ``width`` nodes that a greedy walk finds for each node of ``starts`` (``query``)."""
+    around = pin(_links(graph, degree).join(codes, "id").groupBy(F.col("group").alias("from"))
+                 .agg(F.collect_list(F.struct("id", "code")).alias("links"))
+                 .select("from", F.col("links.id").alias("ids"),
+                         F.aggregate("links.code", F.lit(b""), lambda joined, code: F.concat(joined, code)).alias("codes")))
+    asked = pin(starts.join(codes.select(F.col("id").alias("query"), F.col("code").alias("asked")), "query"))
+    held = asked.select("query", F.col("query").alias("id"), F.lit(1.0).alias("score"), F.lit(True).alias("new"))
+    while not held.where("new").isEmpty():
+        worst = held.groupBy("query").agg(F.when(F.count("*") >= width, F.min("score")).otherwise(-2.0).alias("worst"))
+        frontier = (held.where("new").select("query", F.col("id").alias("from"))
+                    .join(asked.join(worst, "query"), "query").join(around, "from"))
+        merged = (held.withColumn("new", F.lit(False)).union(_look_around(frontier).withColumn("new", F.lit(True)))
+                  .groupBy("query", "id").agg(F.max("score").alias("score"), F.bool_and("new").alias("new")))
+        held = pin(_nearest(merged, "query", width))
+    return held.select("query", "id")
 
 
 def nearest_neighbours(vectors: DataFrame, asked: Column, n: int = 5) -> DataFrame:
@@ -156,10 +191,15 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, n: int = 5) -> DataFra
     nodes = pin(ranked.where("place = 1").select("id", "vector"))
     members = ranked.join(nodes.withColumnRenamed("id", "node"), "vector").select("node", F.col("id").alias("vec_id"))
     queries = pin(rows.withColumnRenamed("id", "vec_id").where(asked)
-                  .join(nodes.withColumnRenamed("id", "start"), "vector")
-                  .select(F.col("vec_id").alias("query"), "vector", "start"))
-    found = (search(neighbour_graph(nodes), nodes, queries).withColumnRenamed("id", "node").join(members, "node")
-             .where("vec_id <> query").select("query", F.col("vec_id").alias("id"), "score"))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+                  .join(nodes.withColumnRenamed("id", "node"), "vector").select(F.col("vec_id").alias("id"), "node"))
+    codes = pin(short_codes(nodes))
+    # Equal queries walk once.  A node has at least one id, so n + 1 nodes give n others.
+    walked = search(neighbour_graph(codes), codes, queries.select(F.col("node").alias("query")).distinct())
+    near = _nearest(_scores(walked, nodes.withColumnRenamed("id", "query"), nodes), "query", n + 1)
+    ids = _nearest(near.withColumnRenamed("id", "node").join(members, "node")
+                   .select("query", F.col("vec_id").alias("id"), "score"), "query", n + 1)
+    found = (queries.select(F.col("id").alias("query_id"), F.col("node").alias("query")).join(ids, "query")
+             .where("id <> query_id"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-            .select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score"))
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))

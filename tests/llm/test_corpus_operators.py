@@ -16,7 +16,7 @@ from ledgerflow.llm.decontaminate import drop_contaminated, find_passages
 from ledgerflow.llm.hidden_markov import score_texts
 from ledgerflow.llm.jaccard_join import similar_documents
 from ledgerflow.llm.language_id import identify, learn_languages
-from ledgerflow.llm.neighbours import nearest_neighbours
+from ledgerflow.llm.neighbours import nearest_neighbours, neighbour_graph, search, short_codes
 from ledgerflow.llm.source_mix import fit_lengths, mix_sources
 from ledgerflow.llm.suffix_dedup import remove_repeats, sort_suffixes
 from ledgerflow.llm.text_bytes import column_bytes
@@ -211,6 +211,16 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 27
 
 
+def test_walk_finds_neighbours_that_a_sparse_graph_lacks(spark):
+    vectors = np.random.default_rng(4).normal(size=(3000, 32))
+    codes = short_codes(spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>"))
+    starts = spark.range(0, 3000, 50).withColumnRenamed("id", "query")
+    found = {(r.query, r.id) for r in search(neighbour_graph(codes, degree=10), codes, starts, degree=10).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    nearest = {(q, int(i)) for q in range(0, 3000, 50) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(found & nearest) >= 0.9 * len(nearest)
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (remove_repeats(none), similar_documents(none), mix_sources(none), score_texts(none, F.lit(True), rounds=1),
