@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.byte_bpe import decode_ids, encode_texts
 from ledgerflow.llm.decontaminate import find_passages
 from ledgerflow.llm.hidden_markov import score_texts
 from ledgerflow.llm.jaccard_join import similar_documents
@@ -99,3 +100,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", (_fold() == 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of each document's byte-level BPE ids, and of the bytes that they decode to."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(_table(spark, data_dir, "documents"), ranks, places=False), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
