@@ -48,7 +48,7 @@ def _equal_length(words: np.ndarray, a: np.ndarray, b: np.ndarray, step: int) ->
         equal = np.minimum(first - starts, room)
         length[open_rows] += equal
         open_rows = open_rows[equal == size]
-        size = min(size * 2, 1 << 16)
+        size = min(size * 2, max(8, (1 << 18) // max(len(open_rows), 1)))
     return length
 
 
