@@ -18,6 +18,7 @@ as U+FFFD.  Repeated documents keep a row each; an empty table gives no rows.
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -48,11 +49,34 @@ def byte_characters() -> list[str]:
     return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
 
-class ByteCoder:
-    """Encodes and decodes many texts at once; ``limit`` bounds the pieces remembered."""
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The id of each token, from lines of a token in base64 and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
-    def __init__(self, rank_file: bytes, limit: int = 1_000_000):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+class TokenBytes:
+    """The bytes of each token, one token after another."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.sizes = np.array([len(token) for token in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all lists of ids one after another, and where each list's bytes begin (one more than lists)."""
+        sizes = self.sizes[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
+        return self.data[ragged(self.starts[ids], sizes)], ends
+
+
+class ByteEncoder:
+    """Encodes many texts at once; ``limit`` bounds the pieces remembered."""
+
+    def __init__(self, rank_file: bytes, limit: int = 500_000):
+        ranks = read_ranks(rank_file)
         shown = byte_characters()
 
         def name(token: bytes) -> str:
@@ -62,12 +86,7 @@ class ByteCoder:
                   for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks]
         self.tokenizer = Tokenizer(models.BPE(vocab={name(token): rank for token, rank in ranks.items()}, merges=merges))
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.token_sizes = np.array([len(token) for token in tokens])
-        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
-        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_sizes = TokenBytes(ranks).sizes
         self.limit = limit
         self._clear()
 
@@ -144,16 +163,11 @@ class ByteCoder:
         first = np.concatenate([characters, [0]])[offsets[:-1]]
         return (at - np.repeat(first, counts)).astype(np.int32)
 
-    def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all lists of ids one after another, and where each list's bytes begin (one more than lists)."""
-        sizes = self.token_sizes[ids]
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
-        return self.token_bytes[ragged(self.token_starts[ids], sizes)], ends
-
 
 @lru_cache(maxsize=2)
-def _coder(rank_file: bytes) -> ByteCoder:
-    return ByteCoder(rank_file)
+def _encoder(rank_file: bytes) -> ByteEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads would each hold memory
+    return ByteEncoder(rank_file)
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -169,13 +183,13 @@ def encode_texts(docs: DataFrame, rank_file: str, places: bool = True) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
+        encoder = _encoder(shared.value)
         for batch in batches:
-            for low, high, data, offsets in chunks(batch.column("text"), 1 << 21):
-                ids, counts = coder.encode(data, offsets)
+            for low, high, data, offsets in chunks(batch.column("text")):
+                ids, counts = encoder.encode(data, offsets)
                 columns = {"doc_id": batch.column("doc_id").slice(low, high - low), "ids": _lists(ids, counts)}
                 if places:
-                    columns["places"] = _lists(coder.places(data, offsets, ids, counts), counts)
+                    columns["places"] = _lists(encoder.places(data, offsets, ids, counts), counts)
                 yield pa.RecordBatch.from_pydict(columns)
 
     return (docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
@@ -190,14 +204,20 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
+        table = TokenBytes(read_ranks(shared.value))
         for batch in batches:
-            ids = batch.column("ids")
-            counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            data, ends = coder.decode(ids.flatten().to_numpy(zero_copy_only=False), counts)
-            decoded = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int64)),
-                                                                          pa.py_buffer(np.ascontiguousarray(data))])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, decoded.cast(pa.binary())],
-                                             names=["doc_id", "ids", "decoded"])
+            ends = np.cumsum(batch.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            low = 0
+            while low < batch.num_rows:  # some 200,000 ids at a time
+                before = ends[low - 1] if low else 0
+                high = max(low + 1, int(np.searchsorted(ends, before + 200_000, "right")))
+                some = batch.slice(low, high - low)
+                ids = some.column("ids")
+                data, bounds = table.decode(ids.flatten().to_numpy(), np.diff(ends[low:high], prepend=before))
+                decoded = pa.Array.from_buffers(pa.large_binary(), len(ids),
+                                                [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), ids, decoded.cast(pa.binary())],
+                                                 names=["doc_id", "ids", "decoded"])
+                low = high
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
