@@ -8,11 +8,13 @@ a dimension is broadcast only after its rows are counted against a bound.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import parse_iso_date
-from ledgerflow.operators.lineage import broadcast_if_small, known_rows, remember_rows
+from ledgerflow.operators.lineage import broadcast_if_small, known_rows, pin, remember_rows
 from ledgerflow.operators.numbering import number_rows
 
 FACT_COLUMNS = (
@@ -62,21 +64,21 @@ def keep_count(source: DataFrame, projected: DataFrame) -> DataFrame:
     return projected if rows is None else remember_rows(projected, rows)
 
 
-def category_dimension(movements: DataFrame) -> DataFrame:
+def category_dimension(movements: DataFrame, keep: Callable[[DataFrame], DataFrame] = pin) -> DataFrame:
     """Distinct (tipo, categoria), sorted with null last, numbered 1..n."""
     pairs = movements.select("tipo", "categoria").distinct()
     numbered = number_rows(
         pairs,
         [F.col("tipo").asc_nulls_last(), F.col("categoria").asc_nulls_last()],
-        "categoria_id",
+        "categoria_id", keep=keep,
     )
     return keep_count(numbered, numbered.select("tipo", "categoria", "categoria_id"))
 
 
-def entity_dimension(movements: DataFrame) -> DataFrame:
+def entity_dimension(movements: DataFrame, keep: Callable[[DataFrame], DataFrame] = pin) -> DataFrame:
     """Distinct counterparty names (customers and suppliers together), numbered 1..n."""
     names = movements.select("entidad").distinct()
-    numbered = number_rows(names, [F.col("entidad").asc_nulls_last()], "entidad_id")
+    numbered = number_rows(names, [F.col("entidad").asc_nulls_last()], "entidad_id", keep=keep)
     return keep_count(numbered, numbered.select("entidad", "entidad_id"))
 
 

@@ -6,7 +6,13 @@ Parquet into a fresh version folder, their row counts and control totals are
 read back from the written files, and only then is a manifest for the run
 written.  Readers resolve the newest run that has a complete manifest, so an
 interrupted run is never visible and a rerun replaces every table at once.
-Earlier versions stay on storage until an operator removes them.
+
+The text ledgers are parsed for the fact and the bank table only; the calendar,
+the summary and the aging date come from these written tables.
+
+Earlier versions stay until ``expire_versions`` is called.  It removes versions
+that this application wrote; older ones are only reported, for whoever manages the
+storage.
 """
 
 from __future__ import annotations
@@ -20,6 +26,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import SUM_MONEY
 from ledgerflow.operators import aging, dimensions, movements, summary, validation
+from ledgerflow.operators.lineage import join_path, new_run_id
+from ledgerflow.sources.stored import file_names, remove_folder
 
 # Written tables, in manifest order, with the column summed as their control total.
 MART_TABLES = (
@@ -32,105 +40,114 @@ MART_TABLES = (
     ("cxc_aging", "saldo"),
 )
 
+# Receivables that the aging drops; kept with the version, but no table of the mart.
+QUARANTINE = "cxc_rechazadas"
+
 MANIFEST = "_manifest"
 VERSIONS = "versions"
 
-
-def _path(base: str, *parts: str) -> str:
-    if "://" in base:
-        return "/".join([base.rstrip("/"), *parts])
-    return os.path.join(base, *parts)
+# Version folders written by this application.
+_WRITTEN: set[str] = set()
 
 
 def run_id() -> str:
     """A run id that sorts by start time (UTC, microseconds) with a random suffix."""
-    return _run_id()
-
-
-def _run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + os.urandom(4).hex()
 
 
-def mart_tables(moves: DataFrame, bank: DataFrame, cxc: DataFrame,
-                categories: DataFrame | None = None,
-                entities: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The seven mart tables (not yet written) from typed movements and bank rows."""
-    categories = categories if categories is not None else dimensions.category_dimension(moves)
-    entities = entities if entities is not None else dimensions.entity_dimension(moves)
-    bounds = dimensions.date_bounds(moves.select("fecha").unionByName(bank.select("fecha")))
-    agable = aging.agable_receivables(cxc)
-    cutoff = aging.aging_cutoff(moves, bank, agable)
-    return {
-        "fact_movimientos": dimensions.attach_ids(moves, categories, entities),
-        "dim_fecha": dimensions.date_dimension(bounds),
-        "dim_categoria": categories,
-        "dim_entidad": entities,
-        "banco_movimientos": bank,
-        "resumen_mensual": summary.monthly_summary(moves),
-        "cxc_aging": aging.receivables_aging(agable, entities, cutoff),
-    }
-
-
 def build_mart(spark: SparkSession, ventas: DataFrame, gastos: DataFrame, banco: DataFrame,
-               cxc: DataFrame, out_dir: str, concurrent_writes: bool = True) -> DataFrame:
+               cxc: DataFrame, out_dir: str) -> DataFrame:
     """Validate, write the seven tables under ``out_dir`` and publish them.
 
     Returns the run's manifest: one row per table with ``tabla``, ``filas``
     (rows written) and ``total`` (control sum, null for dimensions).  Raises
     ``LedgerValidationError`` before any write when validation fails.
-    Movements are not cached: each table reads only the columns it needs, so
-    a re-scan is cheaper than materialising every column of every movement.
     """
-    raw = {"ventas": ventas, "gastos": gastos, "banco": banco, "cxc": cxc}
     moves = movements.movements(ventas, gastos)
-    validation.enforce(raw)  # ends before any file is written, checkpoints included
-    tables = mart_tables(moves, movements.bank_movements(banco), cxc)
-    return _write_and_publish(spark, tables, out_dir, concurrent_writes)
-
-
-def _write_and_publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
-                       concurrent_writes: bool) -> DataFrame:
-    run = _run_id()
-    version = _path(out_dir, VERSIONS, run)
-
-    def write(name: str) -> str:
-        target = _path(version, name)
-        tables[name].write.mode("errorifexists").parquet(target)
-        return target
-
-    # the seven writes are independent jobs; submitting them together lets the
-    # scheduler fill executors that one small table would leave idle
-    names = [n for n, _ in MART_TABLES]
-    if concurrent_writes:
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            targets = dict(zip(names, pool.map(write, names)))
-    else:
-        targets = {name: write(name) for name in names}
-    controls = []
+    validation.enforce({"ventas": ventas, "gastos": gastos, "banco": banco, "cxc": cxc})
+    run = run_id()
+    version = join_path(out_dir, VERSIONS, run)
+    _WRITTEN.add(version)
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        target = join_path(version, name)
+        table.write.mode("errorifexists").parquet(target)
+        return spark.read.parquet(target)
+
+    def keep(table: DataFrame) -> DataFrame:
+        return write(f"_numeracion/{new_run_id()}", table)
+
+    # independent jobs submitted together fill executors that one small table would leave idle
+    with ThreadPoolExecutor(max_workers=len(MART_TABLES)) as pool:
+        bank = pool.submit(write, "banco_movimientos", movements.bank_movements(banco))
+        # both dimensions are numbered from one pass over the ledgers
+        names = keep(moves.select("tipo", "categoria", "entidad").distinct())
+        categories = pool.submit(dimensions.category_dimension, names, keep)
+        entities = dimensions.entity_dimension(names, keep)
+        categories, agable = categories.result(), aging.agable_receivables(cxc)
+        others = [pool.submit(write, "dim_categoria", categories), pool.submit(write, "dim_entidad", entities),
+                  pool.submit(write, QUARANTINE, aging.rejected_receivables(cxc))]
+        fact, bank = write("fact_movimientos", dimensions.attach_ids(moves, categories, entities)), bank.result()
+        bounds = dimensions.date_bounds(fact.select("fecha").unionByName(bank.select("fecha")))
+        cutoff = aging.aging_cutoff(fact, bank, agable)
+        others += [pool.submit(write, "dim_fecha", dimensions.date_dimension(bounds)),
+                   pool.submit(write, "resumen_mensual", summary.monthly_summary(fact)),
+                   pool.submit(write, "cxc_aging", aging.receivables_aging(agable, entities, cutoff))]
+        for other in others:
+            other.result()
+    controls = None
     for name, total_col in MART_TABLES:
-        written = spark.read.parquet(targets[name])
         total = F.sum(total_col).cast(SUM_MONEY) if total_col else F.lit(None).cast(SUM_MONEY)
-        controls.append(written.agg(
-            F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas"), total.alias("total")))
-    manifest = controls[0]
-    for c in controls[1:]:
-        manifest = manifest.unionByName(c)
-    manifest = manifest.withColumn("version", F.lit(run))
-    manifest.coalesce(1).write.mode("errorifexists").parquet(_path(out_dir, MANIFEST, f"run={run}"))
-    return spark.read.parquet(_path(out_dir, MANIFEST, f"run={run}")).select("tabla", "filas", "total")
+        control = spark.read.parquet(join_path(version, name)).agg(
+            F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas"), total.alias("total"))
+        controls = control if controls is None else controls.unionByName(control)
+    # one file, which appears as a whole
+    controls.coalesce(1).write.mode("errorifexists").parquet(join_path(out_dir, MANIFEST, f"run={run}"))
+    return read_manifest(spark, out_dir, run)
+
+
+def versions(spark: SparkSession, out_dir: str) -> list[str]:
+    """Run ids of the published versions under ``out_dir``, oldest first."""
+    base = join_path(out_dir, MANIFEST)
+    runs = [name for name in file_names(spark, base) if name.startswith("run=")]
+    return [name[4:] for name in runs if any(file.endswith(".parquet") for file in file_names(spark, join_path(base, name)))]
 
 
 def current_version(spark: SparkSession, out_dir: str) -> str:
-    """Run id of the newest complete manifest under ``out_dir``."""
-    manifests = spark.read.parquet(_path(out_dir, MANIFEST))
-    complete = manifests.groupBy("version").agg(F.count(F.lit(1)).alias("n")).filter(
-        F.col("n") == len(MART_TABLES))
-    row = complete.agg(F.max("version").alias("v")).first()
-    if row is None or row["v"] is None:
+    """Run id of the newest published version under ``out_dir``."""
+    published = versions(spark, out_dir)
+    if not published:
         raise FileNotFoundError(f"no published mart under {out_dir}")
-    return row["v"]
+    return published[-1]
+
+
+def read_manifest(spark: SparkSession, out_dir: str, version: str) -> DataFrame:
+    """Row count and control total of each table of a version."""
+    return spark.read.parquet(join_path(out_dir, MANIFEST, f"run={version}")).select("tabla", "filas", "total")
 
 
-def read_mart_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of the currently published mart."""
-    return spark.read.parquet(_path(out_dir, VERSIONS, current_version(spark, out_dir), name))
+def read_mart_table(spark: SparkSession, out_dir: str, name: str, version: str | None = None) -> DataFrame:
+    """Read table ``name`` of a version, by default the newest one."""
+    return spark.read.parquet(join_path(out_dir, VERSIONS, version or current_version(spark, out_dir), name))
+
+
+def expire_versions(spark: SparkSession, out_dir: str, keep: int = 2) -> tuple[list[str], list[str]]:
+    """Remove all but the newest ``keep`` versions, with their quarantine and numbering tables.
+
+    Only what this application wrote is removed.  Returns the versions removed,
+    and those that expired too but come from other runs and were left alone.
+    """
+    if keep < 1:
+        raise ValueError("the newest version cannot expire")
+    removed, left = [], []
+    for run in versions(spark, out_dir)[:-keep]:
+        folder = join_path(out_dir, VERSIONS, run)
+        if folder not in _WRITTEN:
+            left.append(run)
+            continue
+        # the manifest goes last: after an interruption, the next call finds the version again
+        remove_folder(spark, folder)
+        remove_folder(spark, join_path(out_dir, MANIFEST, f"run={run}"))
+        _WRITTEN.discard(folder)
+        removed.append(run)
+    return removed, left

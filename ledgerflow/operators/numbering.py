@@ -12,6 +12,7 @@ are exactly ``start .. start+n-1`` whatever the partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,14 @@ _PART = "__part"
 _SEQ = "__seq"
 
 
-def number_rows(df: DataFrame, order: list[Column], id_col: str, start: int = 1) -> DataFrame:
+def number_rows(df: DataFrame, order: list[Column], id_col: str, start: int = 1,
+                keep: Callable[[DataFrame], DataFrame] = pin) -> DataFrame:
     """``df`` with ``id_col`` = position in ``order`` (ties in any order), from ``start``.
 
     The result is pinned, so it can be joined or counted repeatedly at no extra cost.
+    ``keep`` pins it: by a checkpoint, or by writing and rereading a table.
     """
-    tagged = pin(
+    tagged = keep(
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())

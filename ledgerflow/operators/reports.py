@@ -8,8 +8,10 @@ limits per partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.functions import SUM_MONEY, month_key, parse_iso_date, parse_money, strip_ws
 from ledgerflow.operators.joins import lookup
@@ -23,18 +25,17 @@ def _sum_if(cond, col="monto"):
     return F.coalesce(F.sum(F.when(cond, F.col(col))), _zero()).cast(SUM_MONEY)
 
 
-def profit_by_quarter(movements: DataFrame, calendar: DataFrame, max_calendar_rows: int) -> DataFrame:
+def profit_by_quarter(movements: DataFrame, calendar: DataFrame) -> DataFrame:
     """Income, expense, profit and count per (anio, trimestre, moneda) through the calendar.
 
     Movements are summed per (fecha, moneda) before the calendar lookup; the
-    calendar is broadcast when it has at most ``max_calendar_rows`` days.
+    calendar is broadcast if it is small.
     """
     per_day = movements.groupBy("fecha", "moneda").agg(
         _sum_if(F.col("tipo") == "Ingreso").alias("_in"),
         _sum_if(F.col("tipo") == "Gasto").alias("_out"),
         F.count(F.lit(1)).alias("_n"))
-    cal = calendar.select(F.col("fecha").alias("_f"), "anio", "trimestre")
-    cal = broadcast_if_small(cal, max_calendar_rows)
+    cal = broadcast_if_small(calendar).select(F.col("fecha").alias("_f"), "anio", "trimestre")
     joined = per_day.join(cal, per_day["fecha"] == cal["_f"], "inner")
     out = joined.groupBy("anio", "trimestre", "moneda").agg(
         F.sum("_in").cast(SUM_MONEY).alias("ingreso"),
@@ -106,44 +107,65 @@ def fixed_variable_costs(movements: DataFrame) -> DataFrame:
 
 
 CALENDAR_ATTRIBUTES = ("anio", "mes_num", "mes", "trimestre", "dia", "dia_semana", "anio_mes")
-MOVEMENT_ATTRIBUTES = ("tipo", "origen", "categoria", "entidad", "estado", "moneda", "metodo_pago")
+
+
+def attributes_in(expression: Column | str, attributes: DataFrame) -> list[str]:
+    """The columns of ``attributes`` that a filter expression needs.
+
+    Without a column that it refers to, Spark cannot resolve the expression.
+    Columns are given by name, not taken from another DataFrame.
+    """
+    spark, fields = attributes.sparkSession, attributes.schema.fields
+    spark.createDataFrame([], attributes.schema).filter(expression)  # what is no attribute at all is reported here
+    needed = []
+    for field in fields:
+        try:
+            spark.createDataFrame([], StructType([other for other in fields if other is not field])).filter(expression)
+        except AnalysisException:
+            needed.append(field.name)
+    return needed
 
 
 def star_slice(movements: DataFrame, by, calendar: DataFrame | None = None,
                categories: DataFrame | None = None, entities: DataFrame | None = None,
-               where=None, where_on=(), max_dimension_rows: int | None = None) -> DataFrame:
+               where: Column | str | None = None) -> DataFrame:
     """Income, expense, profit and row count grouped by any star-schema attributes.
 
-    ``by`` may name calendar attributes (needs ``calendar``), ``categoria_id``
-    (needs ``categories``), ``entidad_id`` (needs ``entities``) and movement
-    columns.  Movements are first summed per the keys those attributes hang
-    on, so each dimension joins an aggregate, never ledger rows.  ``where`` is
-    an optional filter on the grouped attributes and on those that ``where_on``
-    names in addition.
+    ``by`` names attributes of the movements (any of their columns), of the
+    ``calendar``, or the ids ``categoria_id`` and ``entidad_id`` of ``categories``
+    and ``entities``.  ``where`` is an optional filter, a column expression or SQL
+    text, on any of these attributes, grouped by or not; a dimension is needed
+    only if one of its attributes is used.  Text is compared exactly.
+
+    Movements are first summed per the keys that the attributes hang on, so each
+    dimension joins an aggregate, never ledger rows, and Spark moves the part of
+    the filter that needs no dimension into the scan.
     """
     by = list(by)
-    known = list(dict.fromkeys([*by, *where_on]))
-    cal_attrs = [c for c in known if c in CALENDAR_ATTRIBUTES]
-    keys = [c for c in known if c in MOVEMENT_ATTRIBUTES]
-    if cal_attrs:
-        keys.append("fecha")
-    if "categoria_id" in known:
-        keys += [k for k in ("tipo", "categoria") if k not in keys]
-    if "entidad_id" in known:
-        keys += [k for k in ("entidad",) if k not in keys]
+    offered = movements.limit(0)
+    for dimension, names in ((calendar, CALENDAR_ATTRIBUTES), (categories, ["categoria_id"]), (entities, ["entidad_id"])):
+        if dimension is not None:
+            types = {field.name: field.dataType for field in dimension.schema}
+            offered = offered.withColumns({name: F.lit(None).cast(types[name]) for name in names})
+    unknown = [name for name in by if name not in offered.columns]
+    if unknown:
+        raise ValueError(f"no attribute {', '.join(unknown)}; known: {', '.join(offered.columns)}")
+    known = list(dict.fromkeys([*by, *(attributes_in(where, offered) if where is not None else [])]))
+    dates = [name for name in known if name in CALENDAR_ATTRIBUTES]
+    keys = [name for name in known if name in movements.columns]
+    needs = {"fecha": bool(dates), "tipo": "categoria_id" in known, "categoria": "categoria_id" in known,
+             "entidad": "entidad_id" in known}
+    keys += [name for name, needed in needs.items() if needed and name not in keys]
     per = movements.groupBy(*keys).agg(
         _sum_if(F.col("tipo") == "Ingreso").alias("_in"),
         _sum_if(F.col("tipo") == "Gasto").alias("_out"),
         F.count(F.lit(1)).alias("_n"))
-    bound = max_dimension_rows
-    small = (lambda d: broadcast_if_small(d) if bound is None else broadcast_if_small(d, bound))
-    if cal_attrs:
-        cal = small(calendar.select("fecha", *cal_attrs))
-        per = per.join(cal, "fecha", "inner")
+    if dates:
+        per = lookup(per, broadcast_if_small(calendar).select("fecha", *dates), ["fecha"])
     if "categoria_id" in known:
-        per = lookup(per, small(categories.select("tipo", "categoria", "categoria_id")), ["tipo", "categoria"])
+        per = lookup(per, broadcast_if_small(categories).select("tipo", "categoria", "categoria_id"), ["tipo", "categoria"])
     if "entidad_id" in known:
-        per = lookup(per, small(entities.select("entidad", "entidad_id")), ["entidad"])
+        per = lookup(per, broadcast_if_small(entities).select("entidad", "entidad_id"), ["entidad"])
     if where is not None:
         per = per.filter(where)
     out = per.groupBy(*by).agg(

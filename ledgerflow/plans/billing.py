@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import billing, movements, postings, reconciliation
+from ledgerflow.operators import billing, forecast, movements, postings, reconciliation
 from ledgerflow.plans.context import Ledgers
 
 # Window of the recurring-charge schedule.
@@ -82,3 +82,16 @@ def posting_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.posting_lag_histogram(
         books.ventas, books.gastos,
         movements.unique_bank_movements(books.banco, ("fecha", "descripcion", "monto")))
+
+
+def supplier_payment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from an expense to its bank payment, per supplier."""
+    books = Ledgers(spark, data_dir)
+    return reconciliation.supplier_payment_terms(
+        books.gastos, movements.unique_bank_movements(books.banco, ("fecha", "descripcion", "monto")))
+
+
+def missing_contract_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract charges of 2023 to 2025 that have no invoice or expense."""
+    books = Ledgers(spark, data_dir)
+    return forecast.missing_contract_charges(books.contratos, books.ventas, books.gastos, SCHEDULE_START, SCHEDULE_END)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import aging, kpis, receivables, summary
+from ledgerflow.operators import aging, forecast, kpis, receivables, summary
 from ledgerflow.plans.context import Ledgers
 from ledgerflow.plans.receivables import CLOSING_DATE
 
@@ -79,3 +79,9 @@ def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic-light risk label per currency."""
     return kpis.risk_alert(risk_score(spark, data_dir))
+
+
+def liquidity_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected cash flow and bank balance per currency for the six months after 2025-12-31."""
+    books = Ledgers(spark, data_dir)
+    return forecast.liquidity_projection(books.bank_flows, books.cxc, books.contratos, CLOSING_DATE)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import dimensions, movements
+from ledgerflow.operators.lineage import remember_rows
 from ledgerflow.sources import read_table
 
 # Session setting that names the file format of all jobs' tables: parquet (default) or csv.
@@ -92,6 +94,21 @@ class Ledgers:
         """Unique bank movements with only fecha, moneda and monto (what cash reports use)."""
         return movements.unique_bank_movements(self.banco, ("fecha", "moneda", "monto"))
 
+    @cached_property
+    def attributes(self) -> DataFrame:
+        """No rows, but every attribute of the fact and its dimensions, to check filters against."""
+        calendar = dimensions.date_dimension(self.spark.range(0).select(*[F.lit(None).cast("date").alias(c) for c in ("desde", "hasta")]))
+        return self.movements.limit(0).join(calendar, "fecha").withColumns({
+            "categoria_id": F.lit(None).cast("bigint"), "entidad_id": F.lit(None).cast("bigint")})
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The calendar over all activity.  Its two bounds are fetched once, so its size is known."""
+        first, last = self.date_bounds.first()
+        bounds = self.spark.range(1).select(F.lit(first).cast("date").alias("desde"), F.lit(last).cast("date").alias("hasta"))
+        days = 0 if first is None else (last - first).days + 1
+        return remember_rows(dimensions.date_dimension(bounds), days)
+
     @cached_property
     def date_bounds(self) -> DataFrame:
         return dimensions.date_bounds(

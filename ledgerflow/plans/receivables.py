@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import aging, receivables
+from ledgerflow.operators import aging, movements, receivables, trend
 from ledgerflow.operators.lineage import new_run_id, work_path
 from ledgerflow.plans.context import Ledgers
 
@@ -29,6 +29,13 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_aging(Ledgers(spark, data_dir))
 
 
+def receivables_aging_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open invoices and balance per aging bucket, currency and month end."""
+    books = Ledgers(spark, data_dir)
+    return trend.aging_trend(books.ventas, books.pagos,
+                             movements.unique_bank_movements(books.banco, ("fecha", "descripcion", "monto")))
+
+
 def aging_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default aging date: the latest date seen in movements, bank rows and receivables."""
     books = Ledgers(spark, data_dir)

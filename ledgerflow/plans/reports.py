@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import classifier, dimensions, reports, sketches
-from ledgerflow.operators.lineage import MAX_BROADCAST_ROWS
+from ledgerflow.operators import books as accounts, classifier, expense_checks, reports, sketches
 from ledgerflow.plans.context import Ledgers
 
 
 def profit_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expense and profit per calendar quarter and currency through the calendar."""
     books = Ledgers(spark, data_dir)
-    calendar = dimensions.date_dimension(books.date_bounds)
-    return reports.profit_by_quarter(books.movements, calendar, MAX_BROADCAST_ROWS)
+    return reports.profit_by_quarter(books.movements, books.calendar)
 
 
 def category_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +69,31 @@ def expense_classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
 def profit_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expense and profit per weekday and currency, a slice of the star schema."""
     books = Ledgers(spark, data_dir)
-    calendar = dimensions.date_dimension(books.date_bounds)
-    return reports.star_slice(books.movements, ["dia_semana", "moneda"], calendar=calendar)
+    return reports.star_slice(books.movements, ["dia_semana", "moneda"], calendar=books.calendar)
+
+
+def star_slice_by(spark: SparkSession, data_dir: str, by=("anio", "categoria", "entidad"),
+                  where="moneda = 'USD' and trimestre = 4") -> DataFrame:
+    """Income, expense and profit by chosen attributes under a chosen filter (default: dollars in fourth quarters)."""
+    books = Ledgers(spark, data_dir)
+    used = {*by, *reports.attributes_in(where, books.attributes)}
+    return reports.star_slice(books.movements, by, where=where,
+                              calendar=books.calendar if used & set(reports.CALENDAR_ATTRIBUTES) else None,
+                              categories=books.categories if "categoria_id" in used else None,
+                              entities=books.entities if "entidad_id" in used else None)
+
+
+def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, expenses and bank movements as double-entry books: debits, credits and balance per account and month."""
+    ledgers = Ledgers(spark, data_dir)
+    return accounts.trial_balance(accounts.postings(ledgers.ventas, ledgers.gastos, ledgers.unique_bank))
+
+
+def double_payment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expenses probably paid twice: same supplier, currency and amount within a week."""
+    return expense_checks.double_payment_suspects(expense_checks.supplier_expenses(Ledgers(spark, data_dir).gastos))
+
+
+def expense_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expenses far above what their supplier normally charges."""
+    return expense_checks.expense_outliers(expense_checks.supplier_expenses(Ledgers(spark, data_dir).gastos))

@@ -36,6 +36,12 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made in this run."""
+    fs, path = _located(spark, folder)
+    fs.delete(path, True)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a file with ``text`` appear at ``path`` in one step; it must not exist yet."""
     fs, target = _located(spark, path)
