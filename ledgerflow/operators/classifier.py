@@ -11,6 +11,8 @@ feature space of fixed size; prediction is a map over the rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import strip_ws
 
+log = logging.getLogger(__name__)
+
 # Hashed vocabulary size and optimiser settings of the regression.
 NUM_FEATURES = 1 << 16
 MAX_ITERATIONS = 30
@@ -79,7 +83,12 @@ def expense_number(expense_id: Column) -> Column:
 
 
 def fill_missing_categories(gastos: DataFrame) -> DataFrame:
-    """One row per expense without category: ``expense_id`` and ``categoria_predicha``."""
+    """One row per expense without category: ``expense_id`` and ``categoria_predicha``.
+
+    The accuracy of a model that was fitted without the held-out expenses is logged.
+    """
+    measured = holdout_accuracy(gastos).first()
+    log.info("accuracy on %d held-out expenses: %s", measured["prueba"], measured["exactitud"])
     data = prepare(gastos)
     model = fit(data.filter(F.col("etiqueta").isNotNull()))
     missing = data.filter(F.col("etiqueta").isNull()).select("expense_id", "texto")

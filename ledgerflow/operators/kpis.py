@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import SUM_MONEY, clamp, fraction, month_key, percent
 from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.receivables import debt_measures
+
 
 def _zero():
     return F.lit(0).cast(SUM_MONEY)
@@ -31,22 +33,18 @@ def _same(left: DataFrame, right: DataFrame, keys) -> Column:
     return cond
 
 
-def month_spine(df: DataFrame, by=("moneda",)) -> DataFrame:
-    """Every month ``yyyy-MM`` from each ``by`` group's first to last ``anio_mes`` in ``df``."""
-    by = list(by)
-    first = df.groupBy(*by).agg(
-        F.min(F.to_date("anio_mes", "yyyy-MM")).alias("_lo"),
-        F.max(F.to_date("anio_mes", "yyyy-MM")).alias("_hi"))
-    months = first.select(*by, F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias("_m"))
-    return months.select(*by, month_key("_m").alias("anio_mes"))
-
-
 def fill_months(df: DataFrame, measures, by=("moneda",)) -> DataFrame:
-    """``df`` on the full month calendar of each ``by`` group; missing measures become 0."""
-    by = list(by)
-    joined = lookup(month_spine(df, by), df.select(*by, "anio_mes", *measures), [*by, "anio_mes"])
-    return joined.select(
-        *by, "anio_mes", *[F.coalesce(F.col(m), _zero()).cast(SUM_MONEY).alias(m) for m in measures])
+    """``df`` on every month from each ``by`` group's first to last; missing measures become 0.
+
+    Each row brings the quiet months up to the next one, so ``df`` is computed once.
+    """
+    month = F.to_date("anio_mes", "yyyy-MM")
+    following = F.lead(month).over(Window.partitionBy(*by).orderBy("anio_mes"))
+    until = F.coalesce(F.add_months(following, -1), month)
+    rows = df.select(*by, *measures, month.alias("_own"), until.alias("_until")).withColumn(
+        "_m", F.explode(F.sequence("_own", "_until", F.expr("interval 1 month"))))
+    return rows.select(*by, month_key("_m").alias("anio_mes"), *[
+        F.coalesce(F.when(F.col("_m") == F.col("_own"), F.col(m)), _zero()).cast(SUM_MONEY).alias(m) for m in measures])
 
 
 # ---- accrual ---------------------------------------------------------------
@@ -153,39 +151,38 @@ def cash_vs_accrual(summary_by_currency: DataFrame, cash_flow: DataFrame) -> Dat
 
 def executive_kpi_panel(summary_by_currency: DataFrame, cash_flow: DataFrame) -> DataFrame:
     """Income, expense, profit, net margin, income change and net cash flow per month and currency."""
-    margin = net_margin(summary_by_currency)
-    mom = mom_change(summary_by_currency).select("moneda", "anio_mes", "var_ingreso")
+    months = Window.partitionBy("moneda").orderBy("anio_mes")
+    month_before = month_key(F.add_months(F.to_date("anio_mes", "yyyy-MM"), -1))
+    before = F.when(F.lag("anio_mes").over(months) == month_before, F.lag("ingreso").over(months))
+    accrual = net_margin(summary_by_currency).withColumn("var_ingreso", _change(F.col("ingreso"), before))
     cash = cash_flow.select("anio_mes", "moneda", F.col("neto").alias("flujo_neto"))
-    out = lookup(lookup(margin, mom, ["moneda", "anio_mes"]), cash, ["anio_mes", "moneda"])
-    return out.select(
+    return lookup(accrual, cash, ["anio_mes", "moneda"]).select(
         "anio_mes", "moneda", "ingreso", "gasto", "utilidad", "margen_neto", "var_ingreso", "flujo_neto")
 
 
 # ---- risk ------------------------------------------------------------------
 
-def risk_score(bank_moves: DataFrame, overdue: DataFrame, concentration: DataFrame,
-               weights=RISK_WEIGHTS) -> DataFrame:
+def risk_score(bank_moves: DataFrame, aged: DataFrame, top: int = 3, weights=RISK_WEIGHTS) -> DataFrame:
     """0-100 score per currency from liquidity, delinquency and concentration.
 
     liquidez = 100 x outflow / inflow clamped to 0-100 (100 for outflow without
-    inflow, 0 without flows); morosidad and concentracion are the overdue share
-    and top-three share, clamped, 0 when missing.
+    inflow, 0 without flows); morosidad and concentracion are the shares of the
+    receivables balance that is overdue and owed by the ``top`` largest debtors,
+    clamped, 0 when missing.
     """
+    owed = ("_overdue", "_top", "_owed")
     flows = bank_moves.groupBy("moneda").agg(
-        F.coalesce(-F.sum(F.when(F.col("monto") < 0, F.col("monto"))), _zero()).alias("_out"),
-        F.coalesce(F.sum(F.when(F.col("monto") > 0, F.col("monto"))), _zero()).alias("_in"))
-    currencies = flows.select("moneda").unionByName(overdue.select("moneda")).unionByName(
-        concentration.select("moneda")).distinct()
-    out = lookup(currencies, flows, ["moneda"])
-    out = lookup(out, overdue.select("moneda", "pct_vencido"), ["moneda"])
-    out = lookup(out, concentration.select("moneda", "pct_top3"), ["moneda"])
+        (-F.sum(F.when(F.col("monto") < 0, F.col("monto")))).cast(SUM_MONEY).alias("_out"),
+        F.sum(F.when(F.col("monto") > 0, F.col("monto"))).cast(SUM_MONEY).alias("_in"))
+    out = (flows.unionByName(debt_measures(aged, top).toDF("moneda", *owed), allowMissingColumns=True)
+           .groupBy("moneda").agg(*[F.coalesce(F.max(c), _zero()).alias(c) for c in ("_out", "_in", *owed)]))
     liquidez = (
         F.when(F.col("_in") > 0, clamp(percent(F.col("_out"), F.col("_in")), 0.0, 100.0))
         .when(F.col("_out") > 0, F.lit(100.0))
         .otherwise(F.lit(0.0))
     )
-    morosidad = F.coalesce(clamp(F.col("pct_vencido"), 0.0, 100.0), F.lit(0.0))
-    concentracion = F.coalesce(clamp(F.col("pct_top3"), 0.0, 100.0), F.lit(0.0))
+    morosidad = F.coalesce(clamp(percent(F.col("_overdue"), F.col("_owed")), 0.0, 100.0), F.lit(0.0))
+    concentracion = F.coalesce(clamp(percent(F.col("_top"), F.col("_owed")), 0.0, 100.0), F.lit(0.0))
     scored = out.select("moneda", liquidez.alias("liquidez"), morosidad.alias("morosidad"),
                         concentracion.alias("concentracion"))
     wl, wm, wc = weights

@@ -41,13 +41,17 @@ def require_columns(df: DataFrame, columns, ledger: str) -> None:
         raise MissingColumnError(f"{ledger}: missing required column(s) {', '.join(missing)}")
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A SHA-256 of all columns, which tells rows apart; null differs from empty text."""
+    return F.sha2(F.to_json(F.struct(*[F.col(name).cast("string") for name in df.columns])), 256)
+
+
 def distinct_rows(df: DataFrame, **needed: Column) -> DataFrame:
     """The ``needed`` columns of every distinct row of a text ledger.
 
     Rows are told apart by a SHA-256 of all their columns, so long notes are not shuffled.
     """
-    whole = F.sha2(F.to_json(F.struct(*[F.col(name).cast("string") for name in df.columns])), 256)
-    rows = df.select(*[column.alias(name) for name, column in needed.items()], whole.alias("_fila"))
+    rows = df.select(*[column.alias(name) for name, column in needed.items()], row_hash(df).alias("_fila"))
     return rows.dropDuplicates(["_fila"]).drop("_fila")
 
 

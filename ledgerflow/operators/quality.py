@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import MONEY, month_key, parse_iso_date, parse_money, strip_ws
+from ledgerflow.operators.movements import row_hash
 
 
 def _repeated_ids(df: DataFrame, id_col: str, origen: str) -> DataFrame:
-    # distinct rows (null equals null in grouping) with their multiplicity
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # distinct rows with their multiplicity; a hash stands for each row's other columns
+    rows = df.groupBy(id_col, row_hash(df)).agg(F.count(F.lit(1)).alias("_n"))
     per_id = rows.groupBy(F.col(id_col).alias("documento")).agg(
         F.sum("_n").alias("filas"), F.count(F.lit(1)).alias("distintas"))
     return per_id.filter(F.col("filas") > 1).select(

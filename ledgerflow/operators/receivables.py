@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import MONEY, SUM_MONEY, parse_iso_date, parse_money, percent, strip_ws
 from ledgerflow.operators.billing import resolved_due_date
 
+# Hash groups in which the debtors of a currency are ranked.
+DEBTOR_GROUPS = 64
+
 
 def _money_sum(col, cond=None):
     value = F.col(col) if cond is None else F.when(cond, F.col(col))
@@ -65,19 +68,24 @@ def overdue_severity(aged: DataFrame) -> DataFrame:
     )
 
 
+def debt_measures(aged: DataFrame, n: int = 3) -> DataFrame:
+    """Per currency: overdue balance, balance of the ``n`` largest debtors, and total balance."""
+    debtors = aged.groupBy("moneda", "cliente").agg(
+        F.sum("saldo").alias("saldo"), _money_sum("saldo", F.col("dias_vencidos") > 0).alias("_overdue"))
+    # Each task ranks the debtors of one hash group, so a currency with most debtors is spread as well.
+    order = [F.col("saldo").desc(), F.col("cliente").asc_nulls_last()]
+    some = Window.partitionBy("moneda", F.pmod(F.xxhash64("cliente"), F.lit(DEBTOR_GROUPS))).orderBy(*order)
+    ranked = debtors.withColumn("_place", F.row_number().over(some))
+    first = F.sort_array(F.collect_list(F.when(F.col("_place") <= n, F.col("saldo"))), asc=False)
+    sums = ranked.groupBy("moneda").agg(
+        F.sum("_overdue").cast(SUM_MONEY).alias("vencido"), F.slice(first, 1, n).alias("_first"), F.sum("saldo").cast(SUM_MONEY).alias("total"))
+    largest = F.aggregate("_first", F.lit(0).cast(SUM_MONEY), lambda total, saldo: (total + saldo).cast(SUM_MONEY))
+    return sums.select("moneda", "vencido", largest.alias("mayores"), "total")
+
+
 def top_customer_concentration(aged: DataFrame, n: int = 3) -> DataFrame:
     """Balance of the ``n`` largest debtors, total balance and their share, per currency."""
-    debtors = aged.groupBy("moneda", "cliente").agg(F.sum("saldo").alias("saldo"))
-    rank = Window.partitionBy("moneda").orderBy(F.col("saldo").desc(), F.col("cliente").asc_nulls_last())
-    top = (
-        debtors.withColumn("_r", F.row_number().over(rank))
-        .filter(F.col("_r") <= n)
-        .groupBy("moneda")
-        .agg(F.sum("saldo").cast(SUM_MONEY).alias("top3"))
-    )
-    total = aged.groupBy("moneda").agg(F.sum("saldo").cast(SUM_MONEY).alias("total"))
-    out = total.join(top, total["moneda"].eqNullSafe(top["moneda"]), "left").select(
-        total["moneda"], F.coalesce(top["top3"], F.lit(0).cast(SUM_MONEY)).alias("top3"), total["total"])
+    out = debt_measures(aged, n).select("moneda", F.col("mayores").alias("top3"), "total")
     return out.withColumn("pct_top3", percent(F.col("top3"), F.col("total")))
 
 

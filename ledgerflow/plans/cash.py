@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import aging, forecast, kpis, receivables, summary
+from ledgerflow.operators import aging, forecast, kpis, summary
 from ledgerflow.plans.context import Ledgers
 from ledgerflow.plans.receivables import CLOSING_DATE
 
@@ -68,12 +68,7 @@ def executive_kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Composite 0-100 credit and liquidity risk score per currency."""
     books = Ledgers(spark, data_dir)
-    aged = aging.aged_receivables(books.cxc, CLOSING_DATE)
-    return kpis.risk_score(
-        books.bank_flows,
-        receivables.overdue_share(aged),
-        receivables.top_customer_concentration(aged),
-    )
+    return kpis.risk_score(books.bank_flows, aging.aged_receivables(books.cxc, CLOSING_DATE))
 
 
 def risk_alert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,14 +19,20 @@ _CSV_OPTIONS = {
 }
 
 
+# Session setting: whether fields may hold line breaks (default true).
+MULTILINE_SETTING = "spark.ledgerflow.csv.multiLine"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder with a header; all columns are strings.
 
+    A file whose fields may hold line breaks is read by one task.  For large exports
+    without such fields, set ``MULTILINE_SETTING`` to false, and Spark splits them.
     A missing path fails with Spark's ``PATH_NOT_FOUND`` error naming it.
     """
     return (
         spark.read.options(**_CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", spark.conf.get(MULTILINE_SETTING, "true"))
         .option("inferSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)

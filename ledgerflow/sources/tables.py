@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.lineage import join_path
 from ledgerflow.sources.csv import read_csv_text
 
 # The four exported ledgers and the three typed side tables.
@@ -21,10 +20,6 @@ TYPED_COLUMNS = {
 }
 
 
-def _join(base: str, name: str) -> str:
-    return base.rstrip("/") + "/" + name if "://" in base else os.path.join(base, name)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
                spread: bool = True) -> DataFrame:
     """Read table ``name`` from ``data_dir``.
@@ -38,9 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     returned as read.
     """
     if fmt == "parquet":
-        df = spark.read.parquet(_join(data_dir, f"{name}.parquet"))
+        df = spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
     elif fmt == "csv":
-        df = read_csv_text(spark, _join(data_dir, f"{name}.csv"))
+        df = read_csv_text(spark, join_path(data_dir, f"{name}.csv"))
         df = df.withColumns({column: F.col(column).cast(kind) for column, kind in TYPED_COLUMNS.get(name, {}).items()
                              if column in df.columns})
     else:

@@ -20,7 +20,6 @@ be delivered again later with a new ``recibido``, or twice identically.
 
 from __future__ import annotations
 
-import os
 import uuid
 import warnings
 
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerflow.functions import SUM_MONEY, month_key
+from ledgerflow.operators.lineage import join_path
 from ledgerflow.operators.movements import bank_movements
 
 FEED_SCHEMA = (
@@ -46,12 +46,6 @@ SEEN_SCHEMA = "recibido timestamp_ntz"
 warnings.filterwarnings("ignore", category=FutureWarning, message=".*concatenation with empty.*")
 
 
-def _path(base: str, *parts: str) -> str:
-    if "://" in base:
-        return "/".join([base.rstrip("/"), *parts])
-    return os.path.join(base, *parts)
-
-
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -143,7 +137,7 @@ def start_monthly_cash_flow(spark: SparkSession, movements_dir: str, target_dir:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(_path(target_dir, f"lote={batch_id:012d}", f"intento={attempt}"))
+        batch.write.mode("errorifexists").parquet(join_path(target_dir, f"lote={batch_id:012d}", f"intento={attempt}"))
 
     writer = (
         _monthly(moves).writeStream.outputMode("update")
@@ -168,11 +162,11 @@ def read_monthly_cash_flow(spark: SparkSession, target_dir: str) -> DataFrame:
 def run_monthly_cash_flow(spark: SparkSession, landing_dir: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the dedup table and the monthly cash flow up to date; return the cash flow."""
-    movements_dir = _path(work_dir, "movimientos")
-    run_dedup_ingest(spark, landing_dir, movements_dir, _path(work_dir, "_checkpoints", "dedup"),
+    movements_dir = join_path(work_dir, "movimientos")
+    run_dedup_ingest(spark, landing_dir, movements_dir, join_path(work_dir, "_checkpoints", "dedup"),
                      max_files_per_trigger)
-    target = _path(work_dir, "flujo_mensual")
-    query = start_monthly_cash_flow(spark, movements_dir, target, _path(work_dir, "_checkpoints", "flujo"))
+    target = join_path(work_dir, "flujo_mensual")
+    query = start_monthly_cash_flow(spark, movements_dir, target, join_path(work_dir, "_checkpoints", "flujo"))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -12,6 +12,7 @@ from ledgerflow.operators.mart import MART_TABLES
 from ledgerflow.plans import billing, mart, star
 from ledgerflow.plans.context import FORMAT_SETTING, Ledgers
 from ledgerflow.sources import read_csv_text, read_table, write_csv
+from ledgerflow.sources.csv import MULTILINE_SETTING
 
 
 def write_text(folder, name, text):
@@ -80,6 +81,21 @@ def test_csv_sink_round_trip(spark):
     assert {r["detalle"] for r in back.collect()} == {"Diseño, web", "línea 1\nlínea 2", "Gasto Software"}
 
 
+def test_plain_export_is_split_over_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="plain-")
+    write_text(folder, "gastos", "expense_id,monto\n" + "".join(f"G-{i},{i}\n" for i in range(20000)))
+    path = os.path.join(folder, "gastos.csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    spark.conf.set(MULTILINE_SETTING, "false")
+    try:
+        split = read_csv_text(spark, path)
+        assert split.count() == 20000 and split.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset(MULTILINE_SETTING)
+    assert read_csv_text(spark, path).rdd.getNumPartitions() == 1
+
+
 def test_missing_file_names_the_path(spark):
     folder = tempfile.mkdtemp(prefix="empty-")
     with pytest.raises(AnalysisException, match="ventas"):

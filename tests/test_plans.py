@@ -10,7 +10,9 @@ import pytest
 from ledgerflow.plans import billing, cash, quality, receivables, reports, star
 from tests.conftest import data_root
 
-BATCH_MODULES = (star, receivables, quality, billing, cash)
+BATCH_MODULES = (star, receivables, quality, billing, cash, reports)
+# These fit a model before there is a plan to look at.
+TRAINING = ("expense_category_classifier", "expense_classifier_accuracy")
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
@@ -47,6 +49,13 @@ def test_top_k_is_limited_before_the_shuffle(spark, name):
     assert "WindowGroupLimit" in text
 
 
+@pytest.mark.parametrize("name, scans", [("executive_kpi_panel", 3), ("mom_change", 2), ("risk_score", 2), ("burn_rate", 1),
+                                         ("top_customer_concentration", 1)])
+def test_each_ledger_is_read_once(spark, name, scans):
+    text = plan(getattr(receivables if name.startswith("top") else cash, name)(spark, data_dir()))
+    assert len(re.findall(r"^Location: ", text, re.M)) == scans
+
+
 def test_small_dimensions_are_broadcast(spark):
     text = plan(star.fact_movements(spark, data_dir()))
     assert text.count("BroadcastHashJoin") >= 2
@@ -55,7 +64,7 @@ def test_small_dimensions_are_broadcast(spark):
 def test_batch_jobs_run_without_python_evaluation(spark):
     checked = 0
     for name, fn in jobs():
-        if name in ("build_ledger_mart", "export_mart_csv"):
+        if name in TRAINING:
             continue
         text = plan(fn(spark, data_dir()))
         assert not any(node in text for node in PYTHON_NODES), name
@@ -65,7 +74,7 @@ def test_batch_jobs_run_without_python_evaluation(spark):
 
 def test_no_job_pairs_rows_without_keys(spark):
     for name, fn in jobs():
-        if name in ("build_ledger_mart", "export_mart_csv"):
+        if name in TRAINING:
             continue
         text = plan(fn(spark, data_dir()))
         assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, name
