@@ -11,7 +11,10 @@ equal strings have equal anchors.  Anchors are sorted over the cluster:
 
 * an anchor whose gram occurs once begins no repeated string;
 * where the whole stretch around an anchor occurred before, all its strings repeat;
-* only the other stretches, at the edges of repeated passages, go on as suffixes.
+* of the other stretches, at the edges of repeated passages, strings at almost the same
+  distance from their anchor have most bytes in common: where those occur once, none of
+  the strings repeats;
+* only the strings that are left go on as suffixes.
 
 Those suffixes are range-partitioned by their leading bytes with sampled splitters,
 each bucket sorts its own by multikey quicksort and compares neighbours, and the
@@ -40,8 +43,12 @@ GRAM = 40
 SLICE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 
-# A span holds a stretch's first start and, in its last bits, its number of strings.
-SPAN = 1 << 16
+# A span holds a stretch's first start, the anchor's distance from it, and, in its last bits, its number of strings.
+SPAN = 1 << 32
+PLACE = 1 << 16
+
+# Strings are looked at together if their distances from their anchor differ by less.
+NEAR = 8
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -56,7 +63,7 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Stretches of strings with one anchor: text index, first start, number of strings, gram and stretch hash."""
+    """Stretches of strings with one anchor: text index, first start, anchor, number of strings, gram and stretch hash."""
     found = []
     windows = length - GRAM + 1
     for begin in range(0, max(0, len(data) - length + 1), SLICE):
@@ -80,8 +87,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         n = np.diff(first, append=len(starts))
         low = starts[first]
         stretch = word_hashes(piece, low, low + n + length - 1, fold=False)
-        found.append((rows[first], low + begin, n, grams[at[first]].view(np.int64), stretch.view(np.int64)))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 5
+        found.append((rows[first], low + begin, at[first] + begin, n, grams[at[first]].view(np.int64), stretch.view(np.int64)))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 6
 
 
 def sort_suffixes(suffixes: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -123,9 +130,9 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for low, _, data, offsets in chunks(batch.column("text"), SLICE):
-                rows, starts, n, grams, stretch = anchors(data, offsets, length)
+                rows, starts, at, n, grams, stretch = anchors(data, offsets, length)
                 yield _batch(["gram", "stretch", "doc_id", "span"], grams, stretch, ids[low + rows],
-                             (starts - offsets[rows]) * SPAN + n)
+                             (starts - offsets[rows]) * SPAN + (at - starts) * PLACE + n)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, forced = np.zeros((4, 0), np.int64), True  # the first row of the last stretch, and whether it is an edge
@@ -151,16 +158,50 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
             .mapInArrow(scan, "doc_id long, span long, edge boolean"))
 
 
+def _spans(batch: pa.RecordBatch, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of the texts from ``low`` to ``high``, and the text of each."""
+    spans = batch.column("spans").slice(low, high - low)
+    rows = np.repeat(np.arange(high - low), [len(own) for own in spans])
+    return rows, np.concatenate([np.zeros(0, np.int64), *(own.values.to_numpy() for own in spans)])
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    return docs.join(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "doc_id")
+
+
+def _may_repeat(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """``doc_id, span``: the parts of ``edges`` whose strings have bytes in common that occur elsewhere too."""
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in chunks(batch.column("text"), SLICE):
+                rows, flat = _spans(batch, low, high)
+                most = flat % SPAN // PLACE
+                anchor, least = flat // SPAN + most, most - flat % PLACE + 1
+                parts = most // NEAR - least // NEAR + 1
+                near = ragged(least // NEAR, parts) * NEAR
+                rows, anchor, most, least = (np.repeat(column, parts) for column in (rows, anchor, most, least))
+                # all strings at a distance from near to near + NEAR - 1 hold these bytes
+                at = anchor - near + offsets[rows]
+                order = np.argsort(at)
+                hashes = np.empty(len(at), np.int64)
+                hashes[order] = word_hashes(data, at[order], at[order] + length - NEAR + 1, fold=False).view(np.int64)
+                most, least = np.minimum(most, near + NEAR - 1), np.maximum(least, near)
+                yield _batch(["common", "doc_id", "span"], hashes, batch.column("doc_id").slice(low, high - low).to_numpy()[rows],
+                             (anchor - most) * SPAN + most - least + 1)
+
+    parts = pin(_with_spans(docs, edges).mapInArrow(common, "common long, doc_id long, span long"))
+    often = parts.groupBy("common").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return parts.join(often, "common", "left_semi").select("doc_id", "span")
+
+
 def _repeated_suffixes(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """``doc_id, span`` of the single strings within ``edges`` that start earlier elsewhere."""
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in chunks(batch.column("text"), SLICE):
-                spans = batch.column("spans").slice(low, high - low)
-                sizes = np.array([len(own) for own in spans])
-                flat = np.concatenate([np.zeros(0, np.int64), *(own.values.to_numpy() for own in spans)])
-                rows = np.repeat(np.repeat(np.arange(high - low), sizes), flat % SPAN)
-                starts = ragged(flat // SPAN, flat % SPAN)
+                rows, flat = _spans(batch, low, high)
+                rows = np.repeat(rows, flat % PLACE)
+                starts = ragged(flat // SPAN, flat % PLACE)
                 ids = batch.column("doc_id").slice(low, high - low).to_numpy()[rows]
                 at = starts + offsets[rows]
                 for i in range(0, len(at), 50_000):
@@ -186,8 +227,7 @@ def _repeated_suffixes(docs: DataFrame, edges: DataFrame, length: int) -> DataFr
         # The bucket's first row is decided by the bucket before.
         yield _batch(names, ids[order[:1]], starts[order[:1]], [part], [texts[order[0]].tobytes()], [texts[order[-1]].tobytes()])
 
-    wanted = edges.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    found = pin(docs.join(wanted, "doc_id").mapInArrow(suffixes, "suffix binary, doc_id long, start long")
+    found = pin(_with_spans(docs, _may_repeat(docs, edges, length)).mapInArrow(suffixes, "suffix binary, doc_id long, start long")
                 .repartitionByRange("suffix", "doc_id", "start")
                 .mapInArrow(bucket, "doc_id long, start long, part long, first binary, last binary"))
     # One row for each bucket.
@@ -219,7 +259,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                     if own.is_valid:
                         flat = own.values.to_numpy()
                         np.add.at(change, flat // SPAN, 1)
-                        np.add.at(change, flat // SPAN + flat % SPAN + length - 1, -1)
+                        np.add.at(change, flat // SPAN + flat % PLACE + length - 1, -1)
                     gone = np.cumsum(change[:-1]) > 0
                     removed.append(int(gone.sum()))
                     ranges.append(int((gone[1:] & ~gone[:-1]).sum()) + int(gone[:1].sum()))

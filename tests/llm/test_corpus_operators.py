@@ -58,9 +58,9 @@ def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_repeated_strings_go(docs):
+def _without_repeats(texts):
     seen, expected = set(), {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         raw = (text or "").encode()
         gone = np.zeros(len(raw), bool)
         for at in range(len(raw) - 99):
@@ -68,7 +68,19 @@ def test_repeated_strings_go(docs):
                 gone[at:at + 100] = True
             seen.add(raw[at:at + 100])
         expected[i] = bytes(np.frombuffer(raw, np.uint8)[~gone])
-    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == expected
+    return expected
+
+
+def test_repeated_strings_go(docs):
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs).collect()} == _without_repeats(TEXTS)
+
+
+def test_repeated_strings_go_from_texts_of_several_slices(spark):
+    rng = random.Random(5)
+    long = "".join(chr(97 + rng.randrange(26)) for _ in range(1_100_000))
+    texts = [long[:700_000] + long[1000:1150] + long[650_000:], long[524_200:524_420] + "-" * 300, long[:99] + long[200:300]]
+    got = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: bytes(r.kept) for r in got.collect()} == _without_repeats(texts)
 
 
 def test_multikey_quicksort_orders_bytes():
