@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -28,70 +30,104 @@ from ledgerflow.llm.text_bytes import chunks, word_bounds, word_hashes
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
-Vocabulary = tuple[tuple[str, float], ...]
+# Characters of new words that are worked on at once.
+CHARACTERS = 200_000
+
+
+class Vocabulary(NamedTuple):
+    """The pieces that may occur in text, with their scores, and whether other characters fall back to byte pieces."""
+
+    pieces: tuple[tuple[str, float], ...]
+    bytes: bool
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
-    """Pieces and scores of a sentencepiece model file."""
+    """The vocabulary of a sentencepiece model file; text never matches its control, unknown and byte pieces."""
     model = SentencePieceProcessor(model_file=model_file)
-    return tuple((model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()))
+    ids = range(model.get_piece_size())
+    plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
+    return Vocabulary(tuple((model.id_to_piece(i), model.get_score(i)) for i in plain), any(map(model.is_byte, ids)))
 
 
 class PieceCounter:
     """Tokens of single words, and of texts through a table of the words seen so far."""
 
     def __init__(self, vocabulary: Vocabulary, limit: int = 2_000_000):
-        self.automaton = ahocorasick.Automaton()
-        for piece, score in vocabulary:
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for i, (piece, _) in enumerate(vocabulary.pieces):
             if piece:
-                self.automaton.add_word(piece, (len(piece), score))
+                self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
-        self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
-        pieces = {piece for piece, _ in vocabulary}
-        self.bytes = all(f"<0x{byte:02X}>" in pieces for byte in range(256))
+        self.sizes = np.array([*(len(piece) for piece, _ in vocabulary.pieces), 1])
+        scores = [score for _, score in vocabulary.pieces]
+        # the last entry stands for a character that is no piece
+        self.scores = np.array([*scores, min(scores, default=0.0) - UNKNOWN_PENALTY])
+        self.bytes = vocabulary.bytes
         self.limit = limit
         self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
-    def count_word(self, word: str) -> int:
-        """The number of tokens of one word, its mark included."""
-        scores, counts, ends_unknown = [0.0], [0], [False]
-        matches = self.automaton.iter(word)
-        end, found = next(matches, (-1, None))
-        for at, character in enumerate(word):
-            best, pieces, unknown, single = None, 0, False, False
-            while end == at:  # the longest piece first
-                length, score = found
-                score += scores[at + 1 - length]
-                if best is None or score > best:
-                    best, pieces = score, counts[at + 1 - length] + 1
-                single |= length == 1
-                end, found = next(matches, (-1, None))
-            if not single:
-                score = scores[at] + self.unknown
-                if best is None or score > best:
-                    best, unknown = score, True
-                    size = len(character.encode("utf-8", "replace")) if self.bytes else not ends_unknown[at]
-                    pieces = counts[at] + size
-            scores.append(best)
-            counts.append(pieces)
-            ends_unknown.append(unknown)
-        return counts[-1]
+    def count_words(self, words: list[str]) -> np.ndarray:
+        """The number of tokens of each word, marks included.
+
+        The words are joined by line breaks.  Entry i of the tables below tells of the
+        best split up to character i, and a word's split starts at its line break.  All
+        words go forward together, one character at a time.
+        """
+        text = "\n" + "\n".join(words)
+        codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        breaks = np.flatnonzero(codes == 10)
+        depth = np.arange(len(codes)) - np.repeat(breaks, np.diff(breaks, append=len(codes)))
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
+        ends, pieces = found[:, 0], found[:, 1]
+        alone = depth > 0
+        alone[ends[self.sizes[pieces] == 1]] = False
+        others = np.flatnonzero(alone)
+        ends = np.concatenate([ends, others])
+        pieces = np.concatenate([pieces, np.full(len(others), len(self.sizes) - 1)])
+        # by depth, then character; of one character's pieces the longest comes first, no piece last
+        place = np.empty(len(codes), np.int64)
+        place[np.argsort(depth, kind="stable")] = np.arange(len(codes))
+        order = np.argsort(place[ends], kind="stable")
+        ends, pieces = ends[order], pieces[order]
+        before, scores, unknown = ends - self.sizes[pieces], self.scores[pieces], pieces == len(self.sizes) - 1
+        steps = np.searchsorted(depth[ends], np.arange(1, depth.max() + 2))
+
+        best, counts, after_unknown = np.zeros(len(codes)), np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+        width = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+        for low, high in zip(steps[:-1].tolist(), steps[1:].tolist()):
+            own, total = ends[low:high], best[before[low:high]] + scores[low:high]
+            new = np.ones(len(own), bool)
+            new[1:] = own[1:] != own[:-1]
+            first = np.flatnonzero(new)
+            most = np.maximum.reduceat(total, first)
+            group = np.cumsum(new) - 1
+            equal = np.flatnonzero(total == most[group])
+            chosen = low + equal[np.append(True, group[equal][1:] != group[equal][:-1])]
+            own, start, odd = own[first], before[chosen], unknown[chosen]
+            best[own], after_unknown[own] = most, odd
+            counts[own] = counts[start] + np.where(odd, width[own] if self.bytes else ~after_unknown[start], 1)
+        return counts[np.append(breaks[1:], len(codes)) - 1]
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The number of tokens of each text."""
         starts, ends = word_bounds(data, offsets)
         keys, first, which = np.unique(word_hashes(data, starts, ends, fold=False),
                                        return_index=True, return_inverse=True)
-        new = first[~np.isin(keys, self.keys)]
         if len(self.keys) > self.limit:
-            self.keys, self.counts, new = self.keys[:0], self.counts[:0], first
+            self.keys, self.counts = self.keys[:0], self.counts[:0]
+        at = np.searchsorted(self.keys, keys)
+        unseen = np.append(self.keys, np.uint64(0))[at] != keys
+        unseen |= at == len(self.keys)
+        new = first[unseen]
         raw = data.tobytes()
         fresh = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[new].tolist(), ends[new].tolist())]
-        counts = [self.count_word(word if word.startswith(WORD_MARK) else WORD_MARK + word) for word in fresh]
-        new_keys = keys if len(new) == len(keys) else keys[np.isin(first, new)]
-        merged = np.concatenate([self.keys, new_keys])
-        order = np.argsort(merged)
-        self.keys, self.counts = merged[order], np.concatenate([self.counts, np.array(counts, np.int64)])[order]
+        marked = [word if word.startswith(WORD_MARK) else WORD_MARK + word for word in fresh]
+        parts = np.cumsum([0, *map(len, marked)]) // CHARACTERS
+        cuts = [0, *(np.flatnonzero(np.diff(parts[:-1])) + 1).tolist(), len(marked)]
+        counts = np.concatenate([np.zeros(0, np.int64), *(self.count_words(marked[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b)])
+        merged = np.concatenate([self.keys, keys[unseen]])
+        order = np.argsort(merged, kind="stable")
+        self.keys, self.counts = merged[order], np.concatenate([self.counts, counts])[order]
         sums = np.concatenate([[0], np.cumsum(self.counts[np.searchsorted(self.keys, keys)][which])])
         return np.diff(sums[np.searchsorted(starts, offsets)])
 

@@ -21,7 +21,7 @@ from ledgerflow.llm.source_mix import fit_lengths, mix_sources
 from ledgerflow.llm.suffix_dedup import remove_repeats, sort_suffixes
 from ledgerflow.llm.text_bytes import column_bytes
 from ledgerflow.llm.token_blocks import pack, read_token_blocks, token_checksums, unpack, unpack_block, write_token_blocks
-from ledgerflow.llm.token_counts import PieceCounter
+from ledgerflow.llm.token_counts import PieceCounter, Vocabulary, read_vocabulary
 from ledgerflow.llm.toxicity import learn_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
@@ -177,10 +177,24 @@ def test_token_counts_follow_the_unigram_library():
         pre_tokenizers.Split(Regex(r"[\x20\x09-\x0D]+"), "removed"), pre_tokenizers.Metaspace(split=False)])
     rng = random.Random(3)
     texts = [" ".join("".join(rng.choice("abcxy") for _ in range(rng.randint(1, 9))) for _ in range(5)) for _ in range(60)]
-    assert PieceCounter(tuple(vocabulary)).count(*column_bytes(pa.array([*texts, None, ""]))).tolist() == \
+    plain = Vocabulary(tuple(vocabulary[1:]), bytes=False)
+    assert PieceCounter(plain).count(*column_bytes(pa.array([*texts, None, ""]))).tolist() == \
         [len(library.encode(text).ids) for text in texts] + [0, 0]
 
 
+def test_names_of_special_pieces_count_as_plain_text():
+    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert vocabulary.bytes and not {"<s>", "</s>", "<unk>", "<0x41>"} & {piece for piece, _ in vocabulary.pieces}
+    library = Tokenizer(models.Unigram([("\0", 0.0), *vocabulary.pieces], unk_id=0, byte_fallback=False))
+    library.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.Split(Regex(r"[\x20\x09-\x0D]+"), "removed"), pre_tokenizers.Metaspace(split=False)])
+    texts = ["<s>a", "</s> <s> x<0x41>y <unk>", "A<0x41>", *(text for text in TEXTS if text and text.isascii()), "ab" * 3000]
+    counter = PieceCounter(vocabulary)
+    assert counter.count(*column_bytes(pa.array(texts))).tolist() == [len(library.encode(text).ids) for text in texts]
+    assert counter.count(*column_bytes(pa.array(["\U0001F9FF\U0001F9FF"]))).tolist() == [9]  # the mark, and eight bytes
+
+
 def test_benchmark_passages_are_found_with_edits(spark, docs):
     item = TEXTS[-1]
     edited = item.upper().replace(" ", "\n", 3)[:60] + "zz" + item[60:]
