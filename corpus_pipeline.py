@@ -1,7 +1,9 @@
 """Prepare a document corpus for training: filter, deduplicate, decontaminate, mix, and write token ids.
 
 Each stage takes the session, the documents that the stage before kept, and the
-folder of tables.  All but the last return the columns of ``documents``.
+folder of tables.  All but the last return the columns of ``documents``, whatever
+further ones there are.  Null and empty texts pass the filters as clean texts of
+their own, repeated texts count as near copies, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from ledgerflow.operators.lineage import join_path, new_run_id, work_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     labels = spark.read.parquet(join_path(sf_dir, "labels.parquet"))
-    return score_toxicity(docs, learn_toxicity(docs, labels)).where("toxicity < 0.5").select(*docs.columns)
+    score = "toxicity_" + new_run_id()  # no column of the documents
+    return score_toxicity(docs, learn_toxicity(docs, labels), score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents so that the sources' words meet their weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
-            .select(*(docs[name] for name in docs.columns), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-            .drop("_copy"))
+    taken = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id")
+    return docs.join(taken, "doc_id").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,6 +34,10 @@ PASS_BYTES = 16 << 20
 # Bytes of a text worked on at once.
 WINDOW = 1 << 21
 
+# Pairs of equal q-grams counted at once, and a number above that of the bands of a window.
+PAIRS = 1 << 20
+BANDS = 1 << 32
+
 _STEP = np.uint64(0x100000001B3)
 
 
@@ -91,23 +95,27 @@ def index_items(rows: list[tuple[int, str | None]], edit_share: float) -> Items:
 def banded_distance(item: bytes, region: bytes, edits: int) -> tuple[int, int]:
     """Fewest edits between ``item`` and any part of ``region``, and where that part ends; more than ``edits``: edits + 1.
 
-    Rows run over the item; only cells within the region's width (the item's length and a band) exist.
+    Rows run over the item.  A row holds the diagonals on which a part of the
+    region can lie within the edits; they depend on how much longer the region is.
     """
     at = region.find(item)
     if at >= 0:
         return 0, at + len(item)
-    target = np.frombuffer(region, np.uint8)
-    steps = np.arange(len(target) + 1)
-    row = np.zeros(len(target) + 1, dtype=np.int64)
-    for i, byte in enumerate(item, 1):
-        new = np.empty_like(row)
-        new[0] = i
-        new[1:] = np.minimum(row[:-1] + (target != byte), row[1:] + 1)
+    width = len(region) - len(item) + 2 * edits + 1
+    if width <= 0:
+        return edits + 1, 0
+    outside = np.full(edits + 1, 256, np.int16)
+    target = np.concatenate([outside, np.frombuffer(region, np.uint8), outside, np.full(len(item), 256, np.int16)])[1:]
+    steps, far = np.arange(width), len(item) + len(region)
+    row = np.where((steps >= edits) & (steps <= edits + len(region)), 0, far)
+    for i, byte in enumerate(item):
+        new = row + (target[i:i + width] != byte)
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
         row = np.minimum.accumulate(new - steps) + steps
         if row.min() > edits:
             return edits + 1, 0
-    end = int(row.argmin())
-    return int(row[end]), end
+    best = int(row.argmin())
+    return int(row[best]), len(item) + best - edits
 
 
 def find_in_text(text: str | None, items: Items) -> list[tuple[int, int, int, int]]:
@@ -125,6 +133,33 @@ def find_in_text(text: str | None, items: Items) -> list[tuple[int, int, int, in
     return [(items.ids[item], *where) for item, where in sorted(found.items())]
 
 
+def _shared_bands(hits: np.ndarray, low: np.ndarray, n: np.ndarray, items: Items) -> dict[int, list[int]]:
+    """For each item, the diagonal bands in which it shares enough q-grams with a text.
+
+    The text's gram at ``hits[i]`` is that of the ``n[i]`` index entries from
+    ``low[i]``.  The pairs are counted in pieces, so that repetitive texts take no
+    more memory than others.
+    """
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    pieces = np.cumsum(n) // PAIRS
+    cuts = np.flatnonzero(np.diff(pieces, prepend=-1, append=-1)) if len(n) else []
+    for a, b in zip(cuts, cuts[1:]):
+        which = ragged(low[a:b], n[a:b])
+        owner = items.owners[which]
+        diagonal = np.repeat(hits[a:b], n[a:b]) - items.places[which]
+        # Bands twice as wide as the budget, each starting in the middle of the one before.
+        band = np.floor_divide(diagonal, 2 * items.edits[owner] + 1)
+        pairs = owner * BANDS + band + BANDS // 2
+        some, times = np.unique(np.concatenate([pairs, pairs - 1]), return_counts=True)
+        keys, where = np.unique(np.concatenate([keys, some]), return_inverse=True)
+        counts = np.bincount(where, np.concatenate([counts, times])).astype(np.int64)
+    enough = keys[counts >= items.shared[keys // BANDS]]
+    found: dict[int, list[int]] = {}
+    for key in enough.tolist():
+        found.setdefault(key // BANDS, []).append(key % BANDS - BANDS // 2)
+    return found
+
+
 def _find(raw: bytes, items: Items) -> dict[int, tuple[int, int, int]]:
     data = np.frombuffer(raw, np.uint8)
     found: dict[int, tuple[int, int, int]] = {}
@@ -132,23 +167,10 @@ def _find(raw: bytes, items: Items) -> dict[int, tuple[int, int, int]]:
     hits = np.flatnonzero(items.filter[hashes >> np.uint64(64 - FILTER_BITS)])
     low = np.searchsorted(items.grams, hashes[hits], "left")
     n = np.searchsorted(items.grams, hashes[hits], "right") - low
-    which, at = ragged(low, n), np.repeat(hits, n)
-    owner = items.owners[which]
-    enough = (np.bincount(owner, minlength=len(items.ids)) >= items.shared)[owner]
-    if enough.any():
-        owner = owner[enough]
-        diagonal = at[enough] - items.places[which[enough]]
-        # Bands twice as wide as the budget, each starting in the middle of the one before.
-        half = 2 * items.edits[owner] + 1
-        band = np.floor_divide(diagonal, half)
-        keys = np.concatenate([np.stack([owner, band], 1), np.stack([owner, band - 1], 1)])
-        order = np.lexsort((keys[:, 1], keys[:, 0]))
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
-        counts = np.diff(first, append=len(keys))
-        for (item, band), count in zip(keys[first].tolist(), counts.tolist()):
-            if count < items.shared[item]:
-                continue
+    for item, bands in _shared_bands(hits, low, n, items).items():
+        for band in bands:
+            if item in found and not found[item][2]:
+                break
             k, size = int(items.edits[item]), len(items.texts[item])
             start = max(0, band * (2 * k + 1) - k)
             region = raw[start:(band + 2) * (2 * k + 1) + size + k]

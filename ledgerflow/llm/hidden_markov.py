@@ -79,11 +79,14 @@ class Model:
     def expected_counts(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Expected moves between states, and emissions by class and state, over a run of texts.
 
-        The run is cut into segments of equal length that are worked off side by
-        side; a segment inside a text starts from the states' overall shares.
+        The run is cut into segments that are worked off side by side.  Each begins
+        with the last token of the one before, so every move counts once, and starts
+        from the states' overall shares.
         """
-        rest = -len(stream) % SEGMENT
-        table = np.concatenate([stream, np.full(rest, END_CLASS)]).reshape(-1, SEGMENT).T
+        cuts = np.arange(max(1, -(-(len(stream) - 1) // (SEGMENT - 1)))) * (SEGMENT - 1)
+        at = cuts + np.arange(SEGMENT)[:, None]
+        real = at < len(stream)
+        table = np.where(real, stream[np.minimum(at, len(stream) - 1)], END_CLASS) if len(stream) else np.full(at.shape, END_CLASS)
         emit = self.emit.astype(np.float32)[table]
         move = self.move.astype(np.float32)
         ahead = np.empty_like(emit)
@@ -96,13 +99,14 @@ class Model:
         moves = np.zeros(move.shape)
         back = np.ones(emit.shape[1:], np.float32)
         for t in range(SEGMENT - 1, 0, -1):
-            coming = back * emit[t] / scale[t][:, None]
+            coming = np.where(real[t][:, None], back * emit[t] / scale[t][:, None], 0)
             moves += ahead[t - 1].T @ coming
             ahead[t] *= back
-            back = coming @ move.T
+            back = np.where(real[t][:, None], coming @ move.T, 1)
         ahead[0] *= back
-        flat, weights = table.T.reshape(-1)[:len(stream)], ahead.transpose(1, 0, 2).reshape(-1, len(move))[:len(stream)]
-        emissions = np.stack([np.bincount(flat, column, minlength=CLASSES) for column in weights.T], axis=1)
+        own = real.copy()
+        own[0, 1:] = False  # counted with the segment before
+        emissions = np.stack([np.bincount(table[own], column, minlength=CLASSES) for column in ahead[own].T], axis=1)
         return moves * self.move, emissions
 
 

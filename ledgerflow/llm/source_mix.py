@@ -6,7 +6,7 @@ again among the others.  A source's budget is met in two parts: whole repeats
 of all its documents, and a rest for which a subset of documents is chosen.  The
 subset is fitted on the counts of documents by exact length: a proportional
 share of every length, then a bounded-knapsack fill of what is left.  Further
-copies go only into a gap that no other document fits.  Which
+copies are used only where single documents leave a gap.  Which
 documents of a length are taken follows a seeded hash of their ids, so reruns
 agree.
 
@@ -26,8 +26,8 @@ from ledgerflow.operators.lineage import pin
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The rest that the exact fill works on; larger rests are first filled with the longest documents.
-FILL_LIMIT = 1 << 16
+# If the shares leave a gap, so many times the longest document, and some words, are given to the fill instead.
+REFILL_DOCUMENTS, REFILL_WORDS = 8, 1 << 16
 
 # Documents of one source and length are ranked within so many slices of their hash.
 SLICES = 1024
@@ -39,24 +39,16 @@ def _fill(lengths: np.ndarray, order: np.ndarray, free: np.ndarray, rest: int) -
     Where several choices fill it equally, the lengths first in ``order`` are taken.
     """
     more = np.zeros(len(lengths), dtype=np.int64)
-    for i in order:
-        if rest <= FILL_LIMIT:
-            break
-        if lengths[i] > 0:
-            more[i] = min(int(free[i]), rest // int(lengths[i]))
-            rest -= int(more[i] * lengths[i])
-    if rest > FILL_LIMIT:
-        return more, rest
     # Reachable sums; for each, the step (an index of a length and a multiple) that first reached it.
     reached = np.zeros(rest + 1, dtype=bool)
     reached[0] = True
-    step = np.full(rest + 1, -1, dtype=np.int64)
+    step = np.full(rest + 1, -1, dtype=np.int32)
     steps: list[tuple[int, int, int]] = []
     for i in order:
         if reached[rest]:
             break
         size, times = int(lengths[i]), 1
-        left = min(int(free[i] - more[i]), rest // size) if size else 0
+        left = min(int(free[i]), rest // size) if size else 0
         while left > 0:
             times = min(times, left)
             words = size * times
@@ -77,8 +69,8 @@ def _fill(lengths: np.ndarray, order: np.ndarray, free: np.ndarray, rest: int) -
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, copies: int = 1) -> np.ndarray:
     """How many documents of each length to take so that their words come as near to ``budget`` as can be.
 
-    Never over the budget.  Single documents are fitted first; up to ``copies`` of
-    a document go only into the gap that they leave.
+    Never over the budget.  Up to ``copies`` of a document are taken only if they
+    come nearer than single documents.
     """
     total = int((lengths * counts).sum())
     if budget <= 0 or total <= 0:
@@ -86,19 +78,20 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, copies: in
     if budget >= total:
         return counts.copy()
     order = np.argsort(-lengths, kind="stable")
-    fits = []
+    best, least = np.zeros(len(lengths), dtype=np.int64), budget
     # The fill can only add documents: if it leaves a gap, a smaller share gives it more of them to choose from.
-    for share in (budget, max(0, budget - FILL_LIMIT)):
+    smaller = max(0, budget - REFILL_DOCUMENTS * int(lengths.max()) - REFILL_WORDS)
+    for share, times in dict.fromkeys(((budget, 1), (smaller, 1), (budget, copies), (smaller, copies))):
         # Shares are rounded over all longer documents together, so lengths that occur once get theirs as well.
         upto = np.array([int(n) * share // total for n in np.cumsum(counts[order])], dtype=np.int64)
         taken = np.zeros(len(lengths), dtype=np.int64)
         taken[order] = np.diff(upto, prepend=0)
-        more, gap = _fill(lengths, order, counts - taken, int(budget - (taken * lengths).sum()))
-        fits.append((gap, taken + more))
+        more, gap = _fill(lengths, order, times * counts - taken, int(budget - (taken * lengths).sum()))
+        if gap < least:
+            best, least = taken + more, gap
         if gap == 0:
             break
-    gap, taken = min(fits, key=lambda fit: fit[0])
-    return taken + _fill(lengths, order, copies * counts - taken, gap)[0] if gap and copies > 1 else taken
+    return best
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: int) -> DataFrame:

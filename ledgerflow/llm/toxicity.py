@@ -180,10 +180,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, *
                  listed.flatten().to_numpy(), rows["toxic"].to_numpy(), **options)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """All columns of ``docs`` (which has ``text``) and ``toxicity``, between 0 and 1; 0 without a model."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, column: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` (which has ``text``) and the score ``column``, between 0 and 1; 0 without a model.
+
+    A column of that name is replaced.
+    """
     if model is None:
-        return docs.withColumn("toxicity", F.lit(0.0))
+        return docs.withColumn(column, F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
             scores = [shared.value.scores(data, offsets)
                       for _, _, data, offsets in chunks(_lowered(batch.column("text")), 1 << 21)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]))],
-                                             names=[*batch.schema.names, "toxicity"])
+                                             names=[*batch.schema.names, column])
 
-    schema = docs.drop("toxicity").schema.add("toxicity", "double")
-    return docs.drop("toxicity").mapInArrow(score, schema)
+    schema = docs.drop(column).schema.add(column, "double")
+    return docs.drop(column).mapInArrow(score, schema)

@@ -5,15 +5,15 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.decontaminate import drop_contaminated, find_passages
-from ledgerflow.llm.hidden_markov import score_texts
+from ledgerflow.llm.decontaminate import banded_distance, drop_contaminated, find_in_text, find_passages, index_items
+from ledgerflow.llm.hidden_markov import CLASSES, Model, score_texts
 from ledgerflow.llm.jaccard_join import similar_documents
 from ledgerflow.llm.language_id import identify, learn_languages
 from ledgerflow.llm.neighbours import nearest_neighbours, neighbour_graph, search, short_codes
@@ -252,3 +252,101 @@ def test_empty_tables_give_no_rows(spark):
     for result in (remove_repeats(none), similar_documents(none), mix_sources(none), score_texts(none, F.lit(True), rounds=1),
                    identify(none, learn_languages(none)), score_toxicity(none, None)):
         assert result.count() == 0
+
+
+def test_fit_of_long_documents_equals_exhaustive_search():
+    rng = random.Random(8)
+    for _ in range(12):
+        lengths = np.array(sorted(rng.sample(range(20_000, 200_000), 5)))
+        counts, budget = np.ones(5, np.int64), rng.randrange(100_000, int(lengths.sum()))
+        for copies in (1, 2):
+            best = max(total for times in product(range(copies + 1), repeat=5) if (total := int(np.dot(times, lengths))) <= budget)
+            taken = fit_lengths(lengths, counts, budget, copies)
+            assert (taken * lengths).sum() == best and taken.max() <= copies
+
+
+def test_expected_counts_are_sums_over_all_paths():
+    rng = np.random.default_rng(2)
+    move, share = rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(3))
+    model = Model(move, rng.random((CLASSES, 3)), share)
+    stream = np.array([5, 9, 5, 7])
+    moves, emissions, total = np.zeros((3, 3)), np.zeros((CLASSES, 3)), 0.0
+    for path in product(range(3), repeat=4):
+        chance = share[path[0]] * np.prod([model.emit[c, s] for c, s in zip(stream, path)]) * np.prod([move[a, b] for a, b in zip(path, path[1:])])
+        total += chance
+        for a, b in zip(path, path[1:]):
+            moves[a, b] += chance
+        for c, s in zip(stream, path):
+            emissions[c, s] += chance
+    got = model.expected_counts(stream)
+    assert np.allclose(got[0], moves / total, rtol=1e-4) and np.allclose(got[1], emissions / total, rtol=1e-4, atol=1e-6)
+
+
+@pytest.mark.parametrize("size", [1, 127, 128, 129, 1000])
+def test_every_token_and_every_move_counts_once(size):
+    rng = np.random.default_rng(size)
+    model = Model(rng.dirichlet(np.ones(3), 3), rng.random((CLASSES, 3)), rng.dirichlet(np.ones(3)))
+    stream = rng.integers(0, CLASSES, size)
+    moves, emissions = model.expected_counts(stream)
+    assert np.isclose(moves.sum(), size - 1, rtol=1e-3)
+    assert np.allclose(emissions.sum(axis=1), np.bincount(stream, minlength=CLASSES), rtol=1e-3)
+
+
+def test_likelihood_is_the_sum_over_all_paths():
+    rng = np.random.default_rng(4)
+    model = Model(rng.dirichlet(np.ones(3), 3), rng.random((CLASSES, 3)), np.ones(3) / 3)
+    stream = np.array([3, 1, 4, 1])
+    total = sum(np.prod([model.move[a, b] * model.emit[c, b] for a, b, c in zip((0, *path), path, stream)]) for path in product(range(3), repeat=4))
+    assert np.allclose(model.log10_likelihood(stream, np.array([0, 4])), np.log10(total))
+
+
+def _fewest_edits(item, region):
+    row = [0] * (len(region) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(region, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_banded_alignment_equals_a_plain_edit_search():
+    rng = random.Random(6)
+    for _ in range(400):
+        item = bytes(rng.choices(b"abc", k=rng.randint(1, 25)))
+        region = bytes(rng.choices(b"abc", k=rng.randint(0, 6))) + bytes(c for c in item if rng.random() > 0.1) + bytes(rng.choices(b"abc", k=rng.randint(0, 6)))
+        edits = rng.randint(0, 4)
+        fewest = _fewest_edits(item, region)
+        got, end = banded_distance(item, region, edits)
+        assert got == min(fewest, edits + 1)
+        if got <= edits:
+            assert _fewest_edits(item[::-1], region[:end][::-1][:len(item) + edits]) == got
+
+
+def test_long_runs_of_one_character_are_searched():
+    items = index_items([(1, "-" * 200), (2, "=" * 200)], 0.05)
+    assert find_in_text("x" + "-" * 60_000, items) == [(1, 1, 201, 0)]
+    assert find_in_text("-" * 180 + "x" + "=" * 195, items) == [(2, 176, 376, 5)]
+
+
+def test_pipeline_stages_take_odd_rows_and_clashing_columns(spark, tmp_path):
+    import corpus_pipeline
+    rows = [(i, text, "aa", (None, "s1", "s2")[i % 3], 1, "x", 0.9) for i, text in enumerate(TEXTS)]
+    schema = "doc_id long, text string, lang string, source string, copies int, _copy string, toxicity double"
+    folder = str(tmp_path)
+    spark.createDataFrame([(i, i % 9 == 0) for i in range(len(rows))], "doc_id long, t boolean").selectExpr(
+        "doc_id", "cast(t as int) as toxic").write.parquet(os.path.join(folder, "labels.parquet"))
+    spark.createDataFrame([(1, "no such passage in any of the texts")], "item_id long, text string").write.parquet(
+        os.path.join(folder, "benchmark.parquet"))
+    for name, some in (("full", rows), ("empty", [])):
+        docs = spark.createDataFrame(some, schema)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, docs, folder)
+            assert out.schema.names == docs.schema.names
+            path = os.path.join(folder, name + stage.__name__)
+            out.write.parquet(path)
+            docs = spark.read.parquet(path)
+        left = docs.collect()
+        assert {(r.copies, r._copy, r.toxicity) for r in left} == ({(1, "x", 0.9)} if some else set())
+        assert {(r.doc_id, r.text) for r in left} <= set(enumerate(TEXTS))
+        assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == len(left)
