@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.text_bytes import chunks, mix
+from ledgerflow.operators.lineage import pin
 
 SLOT_BITS = 22
 LOOKUPS = 3
@@ -102,7 +103,7 @@ def learn_languages(docs: DataFrame, near: float = 0.5) -> LanguageFilter | None
                      pa.array(keys & 0xFFFFFFFF), pa.array(n)], names=["lang", "gram", "n"])
 
     rows = docs.select("text", "lang").where("lang is not null and text is not null")
-    counts = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = pin(rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = sorted((row.lang, row.n) for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect())
     if not totals:
         return None
