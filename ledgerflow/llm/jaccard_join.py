@@ -41,6 +41,9 @@ MAX_FREQUENT = 200_000
 # Documents of an n-gram and length band that all its others are compared with first.
 HUBS = 4
 
+# Sets with more than this fraction of all documents are labelled by a broadcast of fewer than this many rows.
+LARGE_GROUPS = 10_000
+
 # Bits of the filter that picks the documents to read again for exact comparison.
 FILTER_BITS = 26
 
@@ -129,6 +132,23 @@ def _compare(docs: DataFrame, pairs: DataFrame, size: int, frequent: np.ndarray,
             .select("a", "b"))
 
 
+def _label_documents(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` from each document's set and the components of the sets' smallest documents.
+
+    Fewer than ``LARGE_GROUPS`` sets can each hold more than that fraction of all documents.  These are broadcast, so
+    the copies of one text never meet in one task.
+    """
+    named = pin(sets.where("n > 0").groupBy("n", "mark").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+                .join(components, "node", "left")
+                .select("n", "mark", "copies", F.coalesce("component", "node").alias("component_id")))
+    large = F.col("copies") > sets.count() / LARGE_GROUPS
+    labelled = sets.join(F.broadcast(named.where(large).drop("copies")), ["n", "mark"], "left")
+    small = (labelled.where("n > 0 and component_id is null").drop("component_id")
+             .join(named.where(~large).drop("copies"), ["n", "mark"]))
+    return (labelled.where("n = 0 or component_id is not null").unionByName(small)
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.75, size: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -219,9 +239,4 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, size: int = 5) -
                      F.when(F.col("end_b") <= F.col("end_a"), F.col("after_b")).otherwise(F.col("n_b") - F.col("at_b") - 1))
     rest = rest.where((F.col("both") + follow) * (1 + threshold) >= F.lit(threshold) * (F.col("n_a") + F.col("n_b")) - 1e-6)
     more = _compare(docs, pin(rest), size, frequent, threshold)
-    components = connected_components(links.union(more))
-    firsts = sets.groupBy("n", "mark").agg(F.min("doc_id").alias("node"))
-    return (sets.select("doc_id", "n", "mark").join(firsts, ["n", "mark"]).join(components, "node", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "node"))
-                    .alias("component_id")))
+    return _label_documents(sets.select("doc_id", "n", "mark"), connected_components(links.union(more)))

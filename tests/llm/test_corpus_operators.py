@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import jaccard_join
 from ledgerflow.llm.decontaminate import banded_distance, drop_contaminated, find_in_text, find_passages, index_items
 from ledgerflow.llm.hidden_markov import CLASSES, Model, score_texts
 from ledgerflow.llm.jaccard_join import similar_documents
@@ -102,6 +103,16 @@ def test_similar_documents_form_components(docs):
     assert found == {i: (len(own), component[i]) for i, own in enumerate(sets)}
 
 
+def test_copies_of_one_text_are_labelled_without_meeting_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LARGE_GROUPS", 10)  # so that a tenth of the rows counts as large
+    texts = ["a b c d e f"] * 60 + ["g h i j k l"] * 3 + [None, "", ""] + [f"{i} m n o p q" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_join.similar_documents(docs)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {
+        i: texts.index(text) if text else i for i, text in enumerate(texts)}
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().toString()
+
+
 def test_mix_meets_its_targets_and_repeats(docs):
     rows = mix_sources(docs).collect()
     assert len(rows) == len(TEXTS) and all(r.size == len(_words(TEXTS[r.doc_id])) for r in rows)
