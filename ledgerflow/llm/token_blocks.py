@@ -19,6 +19,7 @@ often as they occur; an empty table gives no rows.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -49,7 +50,7 @@ class WordEncoder:
     once; ``limit`` bounds the pieces remembered.
     """
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 500_000):
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
         vocabulary = self.tokenizer.get_vocab()
         self.final = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -138,8 +139,9 @@ def pack(ids: np.ndarray, counts: np.ndarray, percentile: float = 95.0) -> list[
     for width in np.unique(bits):
         rows = np.flatnonzero(bits == width)
         some = rest[rows]
-        planes = (some[:, None, :] >> np.arange(width, dtype=np.uint32)[None, :, None]) & np.uint32(1)
-        packed = np.packbits(planes.astype(np.uint8), axis=2, bitorder="little").reshape(len(rows), -1)
+        packed = np.empty((len(rows), width, BLOCK // 8), dtype=np.uint8)
+        for bit in range(width):
+            packed[:, bit] = np.packbits((some >> np.uint32(bit) & np.uint32(1)).astype(np.uint8), axis=1, bitorder="little")
         high = some >> np.uint32(width) if width < 32 else np.zeros_like(some)
         over = np.count_nonzero(high, axis=1)
         head = np.empty(len(rows), dtype=_HEAD)
@@ -202,6 +204,7 @@ def _unpack_blocks(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     """One encoder for each Python worker, kept between tasks with the words it knows."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads would each hold memory
     return WordEncoder(definition)
 
 
@@ -219,7 +222,7 @@ def write_token_blocks(docs: DataFrame, tokenizer_file: str, path: str, end_id:
         encoder = _encoder(definition.value)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for low, high, data, offsets in chunks(batch.column("text"), 1 << 21):
+            for low, high, data, offsets in chunks(batch.column("text"), 1 << 20):
                 ids, counts = encoder.encode(data, offsets, end_id)
                 local = before + np.cumsum(counts) - counts
                 before += int(counts.sum())
