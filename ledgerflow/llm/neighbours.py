@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.scratch import free_shuffles_early
-from ledgerflow.operators.lineage import pin
+from ledgerflow.operators.lineage import pin, pin_round
 
 
 def _nearest(frame: DataFrame, owner: str, n: int) -> DataFrame:
@@ -110,7 +110,7 @@ def neighbour_graph(codes: DataFrame, degree: int = 48, settled: float = 0.3, ke
     first, second = (compared(codes.select("id", F.pmod(F.xxhash64("id", F.lit(seed + i)),
                                                         F.lit(count // (2 * degree) + 1)).alias("group")),
                               nothing, degree // 2) for i in range(2))
-    graph = pin(_nearest(first.union(second).groupBy("owner", "id").agg(F.max("score").alias("score")), "owner", degree))
+    graph = pin_round(_nearest(first.union(second).groupBy("owner", "id").agg(F.max("score").alias("score")), "owner", degree))
     changed = 1.0
     while changed > settled:
         itself = codes.select(F.col("id").alias("group"), "id")
@@ -119,7 +119,7 @@ def neighbour_graph(codes: DataFrame, degree: int = 48, settled: float = 0.3, ke
         found = compared(_links(graph, degree).union(itself), worst, keep).withColumn("new", F.lit(True))
         merged = (graph.withColumn("new", F.lit(False)).union(found).groupBy("owner", "id")
                   .agg(F.max("score").alias("score"), F.bool_and("new").alias("new")))
-        marked = pin(_nearest(merged, "owner", degree))
+        marked = pin_round(_nearest(merged, "owner", degree))
         changed = marked.agg(F.avg(F.col("new").cast("int"))).first()[0] or 0.0
         graph = marked.drop("new")
     return graph
@@ -163,11 +163,11 @@ def _look_around(frontier: DataFrame) -> DataFrame:
 
 def search(graph: DataFrame, codes: DataFrame, starts: DataFrame, degree: int = 48, width: int = 256) -> DataFrame:
     """``query, id``: the nearest ``width`` nodes that a greedy walk finds for each node of ``starts`` (``query``)."""
-    around = pin(_links(graph, degree).join(codes, "id").groupBy(F.col("group").alias("from"))
-                 .agg(F.collect_list(F.struct("id", "code")).alias("links"))
-                 .select("from", F.col("links.id").alias("ids"),
-                         F.aggregate("links.code", F.lit(b""), lambda joined, code: F.concat(joined, code)).alias("codes")))
-    asked = pin(starts.join(codes.select(F.col("id").alias("query"), F.col("code").alias("asked")), "query"))
+    around = pin_round(_links(graph, degree).join(codes, "id").groupBy(F.col("group").alias("from"))
+                       .agg(F.collect_list(F.struct("id", "code")).alias("links"))
+                       .select("from", F.col("links.id").alias("ids"),
+                               F.aggregate("links.code", F.lit(b""), lambda joined, code: F.concat(joined, code)).alias("codes")))
+    asked = pin_round(starts.join(codes.select(F.col("id").alias("query"), F.col("code").alias("asked")), "query"))
     held = asked.select("query", F.col("query").alias("id"), F.lit(1.0).alias("score"), F.lit(True).alias("new"))
     while not held.where("new").isEmpty():
         worst = held.groupBy("query").agg(F.when(F.count("*") >= width, F.min("score")).otherwise(-2.0).alias("worst"))
@@ -175,7 +175,7 @@ def search(graph: DataFrame, codes: DataFrame, starts: DataFrame, degree: int =
                     .join(asked.join(worst, "query"), "query").join(around, "from"))
         merged = (held.withColumn("new", F.lit(False)).union(_look_around(frontier).withColumn("new", F.lit(True)))
                   .groupBy("query", "id").agg(F.max("score").alias("score"), F.bool_and("new").alias("new")))
-        held = pin(_nearest(merged, "query", width))
+        held = pin_round(_nearest(merged, "query", width))
     return held.select("query", "id")
 
 

@@ -196,7 +196,7 @@ def group_spellings(words: DataFrame, times: int = 10) -> DataFrame:
     roots = forms.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        steps = pin(roots.join(onward, "root", "left").select("word", "root", "further"))
+        steps = pin_round(roots.join(onward, "root", "left").select("word", "root", "further"))
         roots = steps.select("word", F.coalesce("further", "root").alias("root"))
         if steps.where("further is not null").isEmpty():
             break

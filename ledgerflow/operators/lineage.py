@@ -64,6 +64,19 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def pin_round(df: DataFrame) -> DataFrame:
+    """``pin`` for the rounds of a loop: ``df`` written as a table of the shared folder, and read back.
+
+    A checkpoint keeps the size that Spark estimated for the plan behind it, and a join
+    multiplies its inputs' estimates.  Where each round joins the result of the last one,
+    that number doubles its digits every round, until it fills the driver's memory.  A
+    table read back is estimated by its files.
+    """
+    path = work_path(df.sparkSession, "rounds", new_run_id())
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for job outputs that have no explicit target."""
     return join_path(checkpoint_base(spark), *parts)

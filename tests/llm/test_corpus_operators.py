@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import jaccard_join
+from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.decontaminate import banded_distance, drop_contaminated, find_in_text, find_passages, index_items
 from ledgerflow.llm.hidden_markov import CLASSES, Model, score_texts
 from ledgerflow.llm.jaccard_join import similar_documents
@@ -258,6 +259,22 @@ def test_walk_finds_neighbours_that_a_sparse_graph_lacks(spark):
     assert len(found & nearest) >= 0.9 * len(nearest)
 
 
+def _estimated_bytes(frame):
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    labels = connected_components(chain)
+    assert {row.component for row in labels.collect()} == {0}
+    assert _estimated_bytes(labels) < 1 << 30
+    codes = short_codes(spark.createDataFrame(list(enumerate(np.random.default_rng(1).normal(size=(300, 8)).tolist())),
+                                              "id long, vector array<double>"))
+    graph = neighbour_graph(codes, degree=10)
+    assert _estimated_bytes(graph) < 1 << 30
+    assert _estimated_bytes(search(graph, codes, spark.range(3).withColumnRenamed("id", "query"), degree=10)) < 1 << 30
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (remove_repeats(none), similar_documents(none), mix_sources(none), score_texts(none, F.lit(True), rounds=1),
