@@ -4,10 +4,10 @@ Feed files land in a folder in delivery (``recibido``) order.  A movement can
 be delivered again later with a new ``recibido``, or twice identically.
 
 * ``first_deliveries`` keeps, per ``move_id``, the delivery with the earliest
-  ``recibido``.  It is a keyed stateful operator (``applyInPandasWithState``):
-  the state remembers each id already emitted, and within one micro-batch the
-  earliest of the id's rows wins, so the result does not depend on how
-  arrivals are cut into batches.  Output is append-only.
+  ``recibido``.  Within one micro-batch the earliest of an id's rows wins, and
+  Spark's streaming ``dropDuplicates`` then remembers each id already emitted, so
+  the result does not depend on how arrivals are cut into batches.  Output is
+  append-only.
 * The dedup query appends to a Parquet table through the file sink, whose
   commit log together with the checkpoint makes it exactly-once.
 * The monthly cash flow streams from that deduplicated table, so a redelivery
@@ -21,11 +21,13 @@ be delivered again later with a new ``recibido``, or twice identically.
 from __future__ import annotations
 
 import uuid
-import warnings
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerflow.functions import SUM_MONEY, month_key
 from ledgerflow.operators.lineage import join_path
@@ -39,12 +41,6 @@ MOVEMENT_SCHEMA = (
     "move_id string, fecha date, descripcion string, tipo string, moneda string, "
     "monto decimal(18,2), recibido timestamp_ntz"
 )
-SEEN_SCHEMA = "recibido timestamp_ntz"
-
-# Groups whose id was already emitted yield no rows; pandas warns when the
-# Arrow serializer concatenates such empty frames on the Python workers.
-warnings.filterwarnings("ignore", category=FutureWarning, message=".*concatenation with empty.*")
-
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,30 +66,33 @@ def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir)
 
 
-def _keep_first(key, batches, state):
-    """Emit the earliest delivery of a move_id the first time the id is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.sort_values("recibido", kind="stable").iloc[[0]]
-        if best is None or row["recibido"].iloc[0] < best["recibido"].iloc[0]:
-            best = row
-    if best is None:
-        return
-    state.update((best["recibido"].iloc[0].to_pydatetime(),))
-    yield best.reset_index(drop=True)
+def _one_per_id(moves: pa.Table) -> pa.Table:
+    """The row with the earliest ``recibido`` of each ``move_id``."""
+    moves = moves.take(pc.sort_indices(moves, sort_keys=[("recibido", "ascending")])).combine_chunks()
+    ids = pc.dictionary_encode(moves["move_id"].combine_chunks(), null_encoding="encode")
+    return moves.take(np.unique(ids.indices.to_numpy(), return_index=True)[1])
+
+
+def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per ``move_id`` of a partition; repeats are dropped as they pile up."""
+    kept, fresh, rows = None, [], 0
+    for batch in batches:
+        fresh.append(batch)
+        rows += batch.num_rows
+        if rows > max(100_000, 0 if kept is None else kept.num_rows):
+            kept, fresh, rows = _one_per_id(_joined(kept, fresh)), [], 0
+    if kept is not None or fresh:
+        yield from _one_per_id(_joined(kept, fresh)).to_batches(max_chunksize=10_000)
+
+
+def _joined(kept: pa.Table | None, fresh: list[pa.RecordBatch]) -> pa.Table:
+    return pa.Table.from_batches([*([] if kept is None else kept.to_batches()), *fresh])
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Typed movements, one per ``move_id``: its earliest delivery (append-only stream)."""
-    typed = bank_movements(feed)
-    return typed.groupBy("move_id").applyInPandasWithState(
-        _keep_first, MOVEMENT_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    together = bank_movements(feed).repartition("move_id")
+    return together.mapInArrow(_earliest, MOVEMENT_SCHEMA).dropDuplicates(["move_id"])
 
 
 def start_dedup_ingest(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
