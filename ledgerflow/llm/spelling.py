@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.scratch import free_shuffles_early
-from ledgerflow.operators.lineage import broadcast_if_small, pin
+from ledgerflow.operators.lineage import broadcast_if_small, pin, pin_round
 
 # Characters that one scan holds.
 CELLS = 1 << 20
