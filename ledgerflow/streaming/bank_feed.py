@@ -28,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.functions import SUM_MONEY, month_key
 from ledgerflow.operators.lineage import join_path
@@ -58,6 +59,28 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
+# Fewest partitions of the streaming state, where the session allows as many.
+MIN_STATE_PARTITIONS = 24
+PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state has about two partitions for each core, at most the session's shuffle partitions.
+
+    Every micro-batch opens and commits the state of every partition, however few rows
+    it has, so hundreds of partitions cost more than the rows do.  The number is recorded
+    in the query's checkpoint on its first start.
+    """
+    use_rocksdb_state(spark)
+    chosen = spark.conf.get(PARTITIONS_KEY)
+    wanted = max(MIN_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(PARTITIONS_KEY, str(min(int(chosen), wanted)))
+    try:
+        return writer.start()  # the query keeps a copy of the settings
+    finally:
+        spark.conf.set(PARTITIONS_KEY, chosen)
+
+
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw feed rows from Parquet files landing in ``landing_dir``."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -98,7 +121,6 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def start_dedup_ingest(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the dedup query appending first deliveries to the Parquet table ``target_dir``."""
-    use_rocksdb_state(spark)
     stream = first_deliveries(feed_stream(spark, landing_dir, max_files_per_trigger))
     writer = (
         stream.writeStream.format("parquet")
@@ -107,7 +129,7 @@ def start_dedup_ingest(spark: SparkSession, landing_dir: str, target_dir: str, c
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, writer)
 
 
 def run_dedup_ingest(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
@@ -131,7 +153,6 @@ def _monthly(moves: DataFrame) -> DataFrame:
 def start_monthly_cash_flow(spark: SparkSession, movements_dir: str, target_dir: str, checkpoint_dir: str,
                             available_now: bool = True):
     """Start the monthly cash-flow query over the deduplicated movements table."""
-    use_rocksdb_state(spark)
     moves = spark.readStream.schema(MOVEMENT_SCHEMA).parquet(movements_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -144,7 +165,7 @@ def start_monthly_cash_flow(spark: SparkSession, movements_dir: str, target_dir:
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, writer)
 
 
 def read_monthly_cash_flow(spark: SparkSession, target_dir: str) -> DataFrame:

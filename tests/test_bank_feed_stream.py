@@ -22,3 +22,18 @@ def test_earliest_delivery_of_each_id_is_kept_by_a_built_in_state(spark, scratch
     assert found == {f"B-{i}": "first" if i < 300 else "repeat" for i in range(400)}
     # a function called once for each id would take days on a large feed
     assert {state["operatorName"] for progress in query.recentProgress for state in progress["stateOperators"]} == {"dedupe"}
+
+
+def test_state_has_few_partitions_whatever_the_session_shuffles_into(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    row = ("B-1", "2025-01-02", "fee", "Débito", "CRC", "-1.50", dt.datetime(2025, 1, 3))
+    spark.createDataFrame([row], FEED_SCHEMA).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        query = start_dedup_ingest(spark, landing, os.path.join(scratch_dir, "target"), os.path.join(scratch_dir, "checkpoint"))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {state["numShufflePartitions"] for progress in query.recentProgress for state in progress["stateOperators"]} == {24}
