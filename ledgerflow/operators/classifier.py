@@ -6,20 +6,25 @@ in the supplier name, plus currency and payment method as tokens.  Whole
 descriptions are tokenised; long free-text notes would swamp a naive Bayes
 likelihood, while the regression learns to weigh the category words.
 Training runs L-BFGS over distributed gradient aggregates of a hashed
-feature space of fixed size; prediction is a map over the rows.
+feature space of fixed size, on every labelled expense; equal ones count as one
+row with a weight.  Prediction is a map over the rows.
 """
 
 from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import strip_ws
+from ledgerflow.operators.lineage import pin_round
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +33,6 @@ NUM_FEATURES = 1 << 16
 MAX_ITERATIONS = 30
 REGULARISATION = 0.001
 HOLDOUT_MODULUS = 5
-MAX_TRAINING_ROWS = 500_000
 
 
 def _features_text() -> Column:
@@ -54,27 +58,43 @@ def prepare(gastos: DataFrame) -> DataFrame:
     )
 
 
-def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
-    """Fit tokenizer, hashing, label index and the regression on about ``max_rows`` labelled rows at most.
+def examples(labelled: DataFrame) -> DataFrame:
+    """The distinct pairs of text and label, stored, with the number of expenses that have each (``veces``)."""
+    return pin_round(labelled.groupBy("texto", "etiqueta").agg(F.count(F.lit(1)).cast("double").alias("veces")))
 
-    Larger ledgers are sampled by a hash of the expense ids.
-    """
-    rows = labelled.count()
-    if rows > max_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("expense_id"), F.lit(rows)) < max_rows)
+
+def fit(train: DataFrame) -> PipelineModel:
+    """Fit tokenizer, hashing, label index and the regression on all ``examples``, weighted by their number."""
     indexer = StringIndexer(inputCol="etiqueta", outputCol="label", handleInvalid="error")
     tokenizer = RegexTokenizer(inputCol="texto", outputCol="palabras", pattern=r"[\s\p{Punct}]+")
     hashing = HashingTF(inputCol="palabras", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
-    regression = LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS, regParam=REGULARISATION)
-    return Pipeline(stages=[indexer, tokenizer, hashing, regression]).fit(labelled)
+    regression = LogisticRegression(family="multinomial", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, weightCol="veces")
+    return Pipeline(stages=[indexer, tokenizer, hashing, regression]).fit(train)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Predicted category for each row, as one of the training labels."""
-    labels = model.stages[0].labels
-    out = model.transform(rows.withColumn("etiqueta", F.lit(labels[0])))
-    back = IndexToString(inputCol="prediction", outputCol="categoria_predicha", labels=labels)
-    return back.transform(out)
+    """Predicted category for each row, as one of the training labels.
+
+    The regression's own ``transform`` may walk through every coefficient for each row.
+    Here a row adds up those of its own words only, so its cost does not grow with the vocabulary.
+    """
+    indexer, tokenizer, hashing, regression = model.stages
+    labels = np.array(indexer.labels, dtype=object)
+    weights, intercepts = regression.coefficientMatrix.toArray(), regression.interceptVector.toArray()
+
+    @F.arrow_udf("string")
+    def category(words: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+        used, filled = words.flatten().to_numpy(), sizes > 0
+        starts = (np.cumsum(sizes) - sizes)[filled]
+        scores = np.repeat(intercepts[:, None], len(sizes), axis=1)
+        if len(starts):
+            for score, weight in zip(scores, weights):
+                score[filled] += np.add.reduceat(weight[used], starts)
+        return pa.array(labels[scores.argmax(axis=0)], pa.string())
+
+    hashed = hashing.transform(tokenizer.transform(rows))
+    return hashed.withColumn("categoria_predicha", category(F.unwrap_udt("features")["indices"])).drop("palabras", "features")
 
 
 def expense_number(expense_id: Column) -> Column:
@@ -90,7 +110,7 @@ def fill_missing_categories(gastos: DataFrame) -> DataFrame:
     measured = holdout_accuracy(gastos).first()
     log.info("accuracy on %d held-out expenses: %s", measured["prueba"], measured["exactitud"])
     data = prepare(gastos)
-    model = fit(data.filter(F.col("etiqueta").isNotNull()))
+    model = fit(examples(data.filter(F.col("etiqueta").isNotNull())))
     missing = data.filter(F.col("etiqueta").isNull()).select("expense_id", "texto")
     return predict(model, missing).select("expense_id", "categoria_predicha")
 
@@ -102,7 +122,7 @@ def holdout_accuracy(gastos: DataFrame, modulus: int = HOLDOUT_MODULUS) -> DataF
     """
     data = prepare(gastos).filter(F.col("etiqueta").isNotNull())
     held = F.coalesce(expense_number(F.col("expense_id")) % modulus == 0, F.lit(False))
-    train = data.filter(~held)
+    train = examples(data.filter(~held))
     test = data.filter(held)
     model = fit(train)
     scored = predict(model, test.select("expense_id", "texto", F.col("etiqueta").alias("verdad")))
@@ -110,5 +130,5 @@ def holdout_accuracy(gastos: DataFrame, modulus: int = HOLDOUT_MODULUS) -> DataF
         F.count(F.lit(1)).alias("prueba"),
         F.count_if(F.col("categoria_predicha") == F.col("verdad")).alias("aciertos"))
     return result.select(
-        F.lit(train.count()).alias("entrenamiento"), "prueba", "aciertos",
+        F.lit(int(train.agg(F.sum("veces")).first()[0])).alias("entrenamiento"), "prueba", "aciertos",
         (F.col("aciertos") / F.col("prueba")).alias("exactitud"))
