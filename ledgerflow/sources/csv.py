@@ -22,6 +22,9 @@ _CSV_OPTIONS = {
 # Session setting: whether fields may hold line breaks (default true).
 MULTILINE_SETTING = "spark.ledgerflow.csv.multiLine"
 
+# Most rows of a written part: a part that may hold line breaks is read back by one task.
+MAX_ROWS_PER_PART = 250_000
+
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder with a header; all columns are strings.
@@ -48,6 +51,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
+        .option("maxRecordsPerFile", MAX_ROWS_PER_PART)
         .option("dateFormat", "yyyy-MM-dd")
         .option("quoteAll", "false")
         .option("escapeQuotes", "true")
