@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import month_key
 from ledgerflow.operators.dimensions import keep_count
 from ledgerflow.operators.joins import lookup
-from ledgerflow.operators.lineage import broadcast_if_small, join_path, pin
+from ledgerflow.operators.lineage import broadcast_if_small, join_path, pin_round
 from ledgerflow.operators.movements import bank_movements
 from ledgerflow.operators.numbering import number_rows
 from ledgerflow.sources.stored import StoredTable
@@ -64,22 +64,35 @@ def _one_per_movement(rows: DataFrame) -> DataFrame:
             .select("move_id", "first.*", "ultimo_recibido"))
 
 
+def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered movements that are new, or widen the stored times, with the month they were stored under (``_mes``)."""
+    known = stored.select("move_id", F.col("recibido").alias("_primero"), F.col("ultimo_recibido").alias("_ultimo"),
+                          month_key("fecha").alias("_mes"))
+    first, last = F.col("recibido"), F.col("ultimo_recibido")
+    # a missing time counts as the earliest, and never as the latest
+    earlier = F.coalesce(first < F.col("_primero"), first.isNull() & F.col("_primero").isNotNull())
+    later = F.coalesce(last > F.col("_ultimo"), last.isNotNull() & F.col("_ultimo").isNull())
+    return (delivered.join(known, "move_id", "left")
+            .where(F.col("_mes").isNull() | earlier | later).drop("_primero", "_ultimo"))
+
+
 def merge_bank_feed(spark: SparkSession, folder: str, banco: DataFrame) -> DataFrame:
     """Merge a delivery of the bank feed into the table stored in ``folder``; returns the stored table.
 
     A movement has the values of its earliest delivery, in whatever order the
-    deliveries come.  Only the months of the delivered movements are rewritten:
-    those that they fall in, and those under which they were stored before.
+    deliveries come.  Only the months of movements that the delivery changes are
+    rewritten: those that they fall in, and those under which they were stored before.
     """
     table = StoredTable(spark, folder)
-    typed = bank_movements(banco)
-    delivered = pin(_one_per_movement(typed.withColumn("ultimo_recibido", F.col("recibido"))))
+    delivered = _one_per_movement(bank_movements(banco).withColumn("ultimo_recibido", F.col("recibido")))
     stored, before = table.read(), []
     if stored is not None:
-        months = (delivered.select(month_key("fecha").alias("mes"))
-                  .union(stored.join(delivered.select("move_id"), "move_id", "left_semi").select(month_key("fecha"))))
+        changed = pin_round(_changes(delivered, stored))
+        months = changed.select(month_key("fecha").alias("mes")).union(changed.where("_mes is not null").select("_mes"))
         # one row for each calendar month
         before = [row.mes for row in months.distinct().collect()]
-        delivered = _one_per_movement(table.read(before).unionByName(delivered))
+        if not before:
+            return stored
+        delivered = _one_per_movement(table.read(before).unionByName(changed.drop("_mes")))
     table.replace(delivered, month_key("fecha"), emptied=before)
     return table.read()
