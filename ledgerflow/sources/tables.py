@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     ``<data_dir>/<name>.csv`` (a file or a folder of parts) as text columns,
     apart from ``TYPED_COLUMNS``, where a malformed value is an error.
     With ``spread``, an input that arrives in very few splits (one large row
-    group, one CSV file) is spread round-robin over the default parallelism, so
+    group, one CSV file) is spread over the default parallelism, so
     parsing is not left to a single task.  Inputs with enough splits are
     returned as read.
     """
@@ -43,17 +43,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return spread_small_splits(df) if spread else df
 
 
-# Inputs read in fewer splits than this are spread (a few row groups or files,
+# Inputs read in fewer splits than half of this are spread (a few row groups or files,
 # at most a few GB); better-split inputs are parallel enough as read, and
 # shuffling them only to widen parsing would cost more than it saves.
 SPREAD_BELOW_SPLITS = 32
 
 
 def spread_small_splits(df: DataFrame) -> DataFrame:
-    """Round-robin a poorly split ``df`` over the default parallelism."""
+    """Spread ``df`` over the default parallelism if its splits would leave half of it idle.
+
+    Rows are dealt by their number.  Spark's plain ``repartition`` would first sort each
+    split as a whole, in memory that grows with the file.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min(target, SPREAD_BELOW_SPLITS):
-        return df.repartition(target)
+    if 2 * df.rdd.getNumPartitions() <= min(target, SPREAD_BELOW_SPLITS):
+        return df.repartition(target, F.monotonically_increasing_id())
     return df
 
 
