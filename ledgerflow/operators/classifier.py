@@ -49,18 +49,19 @@ def _features_text() -> Column:
     ))
 
 
-def prepare(gastos: DataFrame) -> DataFrame:
-    """Expenses with the model's input text and the stripped label (null when unlabelled)."""
+def prepare(gastos: DataFrame, *kept: str) -> DataFrame:
+    """Expenses with the model's input text, the stripped label (null when unlabelled) and the ``kept`` columns."""
     return gastos.select(
         "expense_id",
         _features_text().alias("texto"),
         strip_ws("categoria").alias("etiqueta"),
+        *kept,
     )
 
 
-def examples(labelled: DataFrame) -> DataFrame:
-    """The distinct pairs of text and label, stored, with the number of expenses that have each (``veces``)."""
-    return pin_round(labelled.groupBy("texto", "etiqueta").agg(F.count(F.lit(1)).cast("double").alias("veces")))
+def examples(labelled: DataFrame, number: str = "count(1)") -> DataFrame:
+    """The distinct pairs of text and label, stored, with the ``number`` of expenses that have each (``veces``)."""
+    return pin_round(labelled.groupBy("texto", "etiqueta").agg(F.expr(number).cast("double").alias("veces")))
 
 
 def fit(train: DataFrame) -> PipelineModel:
@@ -102,17 +103,34 @@ def expense_number(expense_id: Column) -> Column:
     return F.when(digits != "", digits.try_cast("decimal(38,0)"))
 
 
+def counted_expenses(gastos: DataFrame, modulus: int = HOLDOUT_MODULUS) -> DataFrame:
+    """The distinct inputs of the model, stored, with the number of expenses that have each (``veces``).
+
+    One pass over the expenses serves both models and the prediction.  Equal ones are
+    counted before their text is built.  ``apartado`` marks labelled expenses whose id
+    number is divisible by ``modulus``; only those without category keep their ``expense_id``.
+    """
+    unlabelled = F.col("categoria").isNull()
+    held = ~unlabelled & F.coalesce(expense_number(F.col("expense_id")) % modulus == 0, F.lit(False))
+    counted = gastos.groupBy(
+        "concepto", "proveedor", "moneda", "metodo_pago", "categoria",
+        F.when(unlabelled, F.col("expense_id")).alias("expense_id"), held.alias("apartado"),
+    ).agg(F.count(F.lit(1)).alias("veces"))
+    return pin_round(prepare(counted, "apartado", "veces"))
+
+
 def fill_missing_categories(gastos: DataFrame) -> DataFrame:
     """One row per expense without category: ``expense_id`` and ``categoria_predicha``.
 
     The accuracy of a model that was fitted without the held-out expenses is logged.
     """
-    measured = holdout_accuracy(gastos).first()
+    counted = counted_expenses(gastos)
+    measured = accuracy(counted).first()
     log.info("accuracy on %d held-out expenses: %s", measured["prueba"], measured["exactitud"])
-    data = prepare(gastos)
-    model = fit(examples(data.filter(F.col("etiqueta").isNotNull())))
-    missing = data.filter(F.col("etiqueta").isNull()).select("expense_id", "texto")
-    return predict(model, missing).select("expense_id", "categoria_predicha")
+    model = fit(examples(counted.filter(F.col("etiqueta").isNotNull()), "sum(veces)"))
+    missing = counted.filter(F.col("etiqueta").isNull()).select("expense_id", "texto", "veces")
+    return predict(model, missing).select(
+        "expense_id", "categoria_predicha", F.explode(F.sequence(F.lit(1), "veces"))).drop("col")
 
 
 def holdout_accuracy(gastos: DataFrame, modulus: int = HOLDOUT_MODULUS) -> DataFrame:
@@ -120,15 +138,18 @@ def holdout_accuracy(gastos: DataFrame, modulus: int = HOLDOUT_MODULUS) -> DataF
 
     One row: entrenamiento, prueba, aciertos and exactitud (fraction correct).
     """
-    data = prepare(gastos).filter(F.col("etiqueta").isNotNull())
-    held = F.coalesce(expense_number(F.col("expense_id")) % modulus == 0, F.lit(False))
-    train = examples(data.filter(~held))
-    test = data.filter(held)
-    model = fit(train)
-    scored = predict(model, test.select("expense_id", "texto", F.col("etiqueta").alias("verdad")))
+    return accuracy(counted_expenses(gastos, modulus))
+
+
+def accuracy(counted: DataFrame) -> DataFrame:
+    """``holdout_accuracy`` of ``counted_expenses``."""
+    data = counted.filter(F.col("etiqueta").isNotNull())
+    train = examples(data.filter(~F.col("apartado")), "sum(veces)")
+    scored = predict(fit(train), data.filter("apartado").select("texto", "veces", F.col("etiqueta").alias("verdad")))
+    right = F.when(F.col("categoria_predicha") == F.col("verdad"), F.col("veces"))
     result = scored.agg(
-        F.count(F.lit(1)).alias("prueba"),
-        F.count_if(F.col("categoria_predicha") == F.col("verdad")).alias("aciertos"))
+        F.coalesce(F.sum("veces"), F.lit(0)).alias("prueba"),
+        F.coalesce(F.sum(right), F.lit(0)).alias("aciertos"))
     return result.select(
         F.lit(int(train.agg(F.sum("veces")).first()[0])).alias("entrenamiento"), "prueba", "aciertos",
         (F.col("aciertos") / F.col("prueba")).alias("exactitud"))

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     ``fmt='parquet'`` reads ``<data_dir>/<name>.parquet``; ``fmt='csv'`` reads
     ``<data_dir>/<name>.csv`` (a file or a folder of parts) as text columns,
     apart from ``TYPED_COLUMNS``, where a malformed value is an error.
-    With ``spread``, an input that arrives in very few splits (one large row
+    With ``spread``, an input whose rows arrive in very few splits (one large row
     group, one CSV file) is spread over the default parallelism, so
     parsing is not left to a single task.  Inputs with enough splits are
     returned as read.
@@ -40,25 +40,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
                              if column in df.columns})
     else:
         raise ValueError(f"unsupported table format: {fmt}")
-    return spread_small_splits(df) if spread else df
+    return spread_small_splits(df, count_rows=fmt == "parquet") if spread else df
 
 
-# Inputs read in fewer splits than half of this are spread (a few row groups or files,
-# at most a few GB); better-split inputs are parallel enough as read, and
-# shuffling them only to widen parsing would cost more than it saves.
+# Inputs whose fullest split holds more than two such shares of the rows are spread; better-split
+# inputs are parallel enough as read, and shuffling them only to widen parsing would cost more than it saves.
 SPREAD_BELOW_SPLITS = 32
 
 
-def spread_small_splits(df: DataFrame) -> DataFrame:
+def spread_small_splits(df: DataFrame, count_rows: bool = False) -> DataFrame:
     """Spread ``df`` over the default parallelism if its splits would leave half of it idle.
 
     Rows are dealt by their number.  Spark's plain ``repartition`` would first sort each
-    split as a whole, in memory that grows with the file.
+    split as a whole, in memory that grows with the file.  ``count_rows`` finds splits
+    without rows: Parquet is split by bytes, but a row group is read by one task.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if 2 * df.rdd.getNumPartitions() <= min(target, SPREAD_BELOW_SPLITS):
-        return df.repartition(target, F.monotonically_increasing_id())
-    return df
+    shares = min(target, SPREAD_BELOW_SPLITS)
+    idle = 2 * df.rdd.getNumPartitions() <= shares
+    if not idle and count_rows and shares > 1:
+        # no column is read for this, only the row counts that the files state
+        fullest, rows = df.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+        idle = rows is not None and fullest * shares >= 2 * rows
+    return df.repartition(target, F.monotonically_increasing_id()) if idle else df
 
 
 def read_ledgers(spark: SparkSession, data_dir: str, names=("ventas", "gastos", "banco", "cxc"),
