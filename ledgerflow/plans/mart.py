@@ -40,7 +40,7 @@ def export_mart_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_csv_text(spark, target)
 
 
-def export_published_mart(spark: SparkSession, mart_dir: str, out_dir: str) -> dict[str, str]:
+def export_published_mart(spark: SparkSession, mart_dir: str, out_dir: str, compression: str = "none") -> dict[str, str]:
     """Write the seven tables of the mart published in ``mart_dir`` as CSV; returns each table's folder.
 
     All tables come from one published version, also when a rebuild ends meanwhile.
@@ -50,7 +50,7 @@ def export_published_mart(spark: SparkSession, mart_dir: str, out_dir: str) -> d
     version = mart.current_version(spark, mart_dir)
     run = f"export={mart.run_id()}"
     for name, _ in mart.MART_TABLES:
-        write_csv(mart.read_mart_table(spark, mart_dir, name, version), join_path(out_dir, run, name))
+        write_csv(mart.read_mart_table(spark, mart_dir, name, version), join_path(out_dir, run, name), compression)
     publish_text(spark, join_path(out_dir, run, COMPLETE), version)
     return current_export(spark, out_dir)
 
@@ -64,18 +64,20 @@ def current_export(spark: SparkSession, out_dir: str) -> dict[str, str]:
     return {name: join_path(out_dir, exports[-1], name) for name, _ in mart.MART_TABLES}
 
 
-def mart_from_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def mart_from_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          compression: str = "none") -> DataFrame:
     """The whole run on files: four CSV exports in, the mart's seven tables out as CSV.
 
     ``data_dir`` holds ``ventas.csv``, ``gastos.csv``, ``banco.csv`` and ``cxc.csv``;
     ``out_dir`` gets the mart and its CSV export (default: ``csv_mart`` under the
-    session's shared folder).  Returns the rows and control total per table and
+    session's shared folder).  With ``compression="gzip"`` the CSV parts are compressed,
+    which large ledgers need; the exports read may be compressed too.  Returns the rows and control total per table and
     currency, as found in the written files.
     """
     books = Ledgers(spark, data_dir, "csv")
     target = out_dir or work_path(spark, "csv_mart")
     mart.build_mart(spark, books.ventas, books.gastos, books.banco, books.cxc, join_path(target, "mart"))
-    written = export_published_mart(spark, join_path(target, "mart"), join_path(target, "csv"))
+    written = export_published_mart(spark, join_path(target, "mart"), join_path(target, "csv"), compression)
     controls = None
     for name, total_col in mart.MART_TABLES:
         table = read_csv_text(spark, written[name])

@@ -42,16 +42,18 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write ``df`` as a folder of UTF-8 CSV parts with a header at ``path`` (a new folder).
 
     Dates are written ``yyyy-MM-dd``; nulls become empty fields and fields with
     a comma, quote or line break are quoted with inner quotes doubled.
+    ``compression`` may be ``gzip``; the reader tells by the file names.
     """
     (
         df.write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
         .option("maxRecordsPerFile", MAX_ROWS_PER_PART)
+        .option("compression", compression)
         .option("dateFormat", "yyyy-MM-dd")
         .option("quoteAll", "false")
         .option("escapeQuotes", "true")

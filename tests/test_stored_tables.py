@@ -145,6 +145,19 @@ def test_run_on_csv_files_takes_the_place_of_the_run_before(spark, scratch_dir):
     assert len(os.listdir(os.path.join(out, "csv"))) == 2  # the older export is left to whoever manages the storage
 
 
+def test_run_on_compressed_csv_files_gives_the_same_rows(spark, scratch_dir):
+    found = []
+    for compression in ("none", "gzip"):
+        folder = os.path.join(scratch_dir, compression)
+        for name, table in zip(("ventas", "gastos", "banco", "cxc"), ledgers_of(spark, 2)):
+            write_csv(table, os.path.join(folder, f"{name}.csv"), compression)
+        found.append(sorted(map(str, mart.mart_from_csv_exports(spark, folder, os.path.join(folder, "out"), compression).collect())))
+    assert found[0] == found[1]
+    parts = [file for path in mart.current_export(spark, os.path.join(folder, "out", "csv")).values()
+             for file in os.listdir(path) if file.startswith("part-")]
+    assert len(parts) >= 7 and all(file.endswith(".csv.gz") for file in parts)
+
+
 def test_missing_column_of_a_csv_file_is_named_before_any_write(spark, scratch_dir):
     csv_exports(spark, scratch_dir, gastos=lambda t: t.drop("fecha"))
     out = os.path.join(scratch_dir, "out")
