@@ -20,5 +20,12 @@ def _as_column(col: Column | str) -> Column:
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Text with leading and trailing Unicode white space removed; null stays null."""
-    return F.btrim(_as_column(col).cast("string"), F.lit(WHITESPACE))
+    """Text with leading and trailing Unicode white space removed; null stays null.
+
+    Text that begins and ends with a visible ASCII character is returned as it is:
+    two comparisons cost far less than a search of the white-space set.
+    """
+    text = _as_column(col).cast("string")
+    last = F.substring(text, -1, 1)
+    clean = (text >= "!") & (text < "\x7f") & (last >= "!") & (last < "\x7f")
+    return F.when(clean, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
