@@ -7,8 +7,9 @@ read back from the written files, and only then is a manifest for the run
 written.  Readers resolve the newest run that has a complete manifest, so an
 interrupted run is never visible and a rerun replaces every table at once.
 
-The text ledgers are parsed for the fact and the bank table only; the calendar,
-the summary and the aging date come from these written tables.
+The text ledgers are parsed for the fact and the bank table only.  Each of these
+written tables is read back once, into its totals per day; the calendar, the
+summary, the aging date and the control totals come from these few rows.
 
 Earlier versions stay until ``expire_versions`` is called.  It removes versions
 that this application wrote; older ones are only reported, for whoever manages the
@@ -55,6 +56,12 @@ def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + os.urandom(4).hex()
 
 
+def daily_totals(table: DataFrame, *by: str) -> DataFrame:
+    """Row count (``filas``) and sum of ``monto`` per ``fecha`` and ``by``: grows with the time span only."""
+    return table.groupBy("fecha", *by).agg(
+        F.count(F.lit(1)).alias("filas"), F.sum("monto").cast(SUM_MONEY).alias("monto"))
+
+
 def build_mart(spark: SparkSession, ventas: DataFrame, gastos: DataFrame, banco: DataFrame,
                cxc: DataFrame, out_dir: str) -> DataFrame:
     """Validate, write the seven tables under ``out_dir`` and publish them.
@@ -77,9 +84,12 @@ def build_mart(spark: SparkSession, ventas: DataFrame, gastos: DataFrame, banco:
     def keep(table: DataFrame) -> DataFrame:
         return write(f"_numeracion/{new_run_id()}", table)
 
+    def write_dated(name: str, table: DataFrame, *by: str) -> DataFrame:
+        return write(f"_por_dia/{name}", daily_totals(write(name, table), *by))
+
     # independent jobs submitted together fill executors that one small table would leave idle
     with ThreadPoolExecutor(max_workers=len(MART_TABLES)) as pool:
-        bank = pool.submit(write, "banco_movimientos", movements.bank_movements(banco))
+        bank = pool.submit(write_dated, "banco_movimientos", movements.bank_movements(banco))
         # both dimensions are numbered from one pass over the ledgers
         names = keep(moves.select("tipo", "categoria", "entidad").distinct())
         categories = pool.submit(dimensions.category_dimension, names, keep)
@@ -87,9 +97,10 @@ def build_mart(spark: SparkSession, ventas: DataFrame, gastos: DataFrame, banco:
         categories, agable = categories.result(), aging.agable_receivables(cxc)
         others = [pool.submit(write, "dim_categoria", categories), pool.submit(write, "dim_entidad", entities),
                   pool.submit(write, QUARANTINE, aging.rejected_receivables(cxc))]
-        fact, bank = write("fact_movimientos", dimensions.attach_ids(moves, categories, entities)), bank.result()
-        bounds = dimensions.date_bounds(fact.select("fecha").unionByName(bank.select("fecha")))
-        cutoff = aging.aging_cutoff(fact, bank, agable)
+        fact = write_dated("fact_movimientos", dimensions.attach_ids(moves, categories, entities), "tipo")
+        by_day = {"fact_movimientos": fact, "banco_movimientos": bank.result()}
+        bounds = dimensions.date_bounds(fact.select("fecha").unionByName(by_day["banco_movimientos"].select("fecha")))
+        cutoff = aging.aging_cutoff(fact, by_day["banco_movimientos"], agable)
         others += [pool.submit(write, "dim_fecha", dimensions.date_dimension(bounds)),
                    pool.submit(write, "resumen_mensual", summary.monthly_summary(fact)),
                    pool.submit(write, "cxc_aging", aging.receivables_aging(agable, entities, cutoff))]
@@ -98,8 +109,11 @@ def build_mart(spark: SparkSession, ventas: DataFrame, gastos: DataFrame, banco:
     controls = None
     for name, total_col in MART_TABLES:
         total = F.sum(total_col).cast(SUM_MONEY) if total_col else F.lit(None).cast(SUM_MONEY)
-        control = spark.read.parquet(join_path(version, name)).agg(
-            F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("filas"), total.alias("total"))
+        if name in by_day:
+            table, rows = by_day[name], F.coalesce(F.sum("filas"), F.lit(0))
+        else:
+            table, rows = spark.read.parquet(join_path(version, name)), F.count(F.lit(1))
+        control = table.agg(F.lit(name).alias("tabla"), rows.alias("filas"), total.alias("total"))
         controls = control if controls is None else controls.unionByName(control)
     # one file, which appears as a whole
     controls.coalesce(1).write.mode("errorifexists").parquet(join_path(out_dir, MANIFEST, f"run={run}"))

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import incremental, kpis, mart as mart_ops
+from ledgerflow.operators import incremental, kpis, mart as mart_ops, summary
 from ledgerflow.operators.lineage import join_path
 from ledgerflow.operators.movements import MissingColumnError
 from ledgerflow.plans import cash, mart
@@ -120,6 +120,19 @@ def test_expiry_keeps_the_newest_versions_and_their_readers(spark, scratch_dir):
         mart_ops.expire_versions(spark, scratch_dir, keep=0)
 
 
+def test_mart_derives_summary_and_calendar_from_one_row_per_day(spark, scratch_dir, monkeypatch):
+    read, summarise = [], summary.monthly_summary
+    monkeypatch.setattr(summary, "monthly_summary", lambda moves: read.append(moves.count()) or summarise(moves))
+    books = Ledgers(spark, write_ledgers(
+        spark, ventas=[sale(f"F-{i}", "2025-01-05") for i in range(5)] + [sale("F-9", "2025-02-01", monto="-113.00")],
+        gastos=[expense("G-1", "2025-01-07", monto="50.00")] * 2, cxc=[receivable()]))
+    built = mart_ops.build_mart(spark, books.ventas, books.gastos, books.banco, books.cxc, scratch_dir)
+    controls = {r.tabla: (r.filas, r.total) for r in built.collect()}
+    assert read == [3]
+    assert controls["fact_movimientos"] == (8, D("778.00")) and controls["resumen_mensual"] == (2, D("578.00"))
+    assert controls["banco_movimientos"] == (0, None) and controls["dim_fecha"] == (28, None)
+
+
 def test_expiry_leaves_versions_of_other_applications(spark, scratch_dir, monkeypatch):
     for sales in (1, 2):
         mart_ops.build_mart(spark, *ledgers_of(spark, sales), scratch_dir)
