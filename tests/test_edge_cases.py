@@ -10,7 +10,7 @@ from ledgerflow.operators import dimensions, kpis, movements, validation
 from ledgerflow.operators.movements import MissingColumnError
 from ledgerflow.plans import billing as billing_jobs
 from ledgerflow.plans import cash, mart, quality, receivables as recv_jobs, star
-from tests.ledgers import expense, movement, receivable, sale, write_ledgers
+from tests.ledgers import expense, money, movement, receivable, sale, write_ledgers
 
 D = Decimal
 
@@ -281,6 +281,20 @@ def test_star_slice_by_category_id_and_month_with_filter(spark):
     assert got == {1: (D("0.00"), D("20.00"), 1), 2: (D("0.00"), D("30.00"), 1), 3: (D("100.00"), D("0.00"), 1)}
 
 
+def test_bank_reconciliation_keeps_unreadable_amounts_and_missing_ids(spark):
+    folder = write_ledgers(
+        spark, ventas=[sale(None), sale("F-2", monto="x")],
+        gastos=[expense("G-1", monto="x"), expense("G-2"), expense("G-2")],
+        banco=[movement("B-1", monto="x", descripcion="Pago B (G-1)"), movement("B-2", "2025-01-11", "-50.00", descripcion="Pago B (G-2)"),
+               movement("B-3", monto="x", descripcion="Pago B ()")])
+    got = {(r.origen, r.documento): (r.esperado, r.en_banco, r.movimientos, r.estado)
+           for r in billing_jobs.bank_reconciliation(spark, folder).collect()}
+    assert got == {
+        ("Ventas", None): (money("113.00"), None, 0, "sin_movimiento"), ("Ventas", "F-2"): (None, None, 0, "sin_movimiento"),
+        ("Gastos", "G-1"): (None, None, 1, "conciliado"), ("Gastos", "G-2"): (money("-50.00"), money("-50.00"), 1, "conciliado"),
+        ("Gastos", ""): (None, None, 1, "solo_banco")}
+
+
 def test_bank_reconciliation_outcomes(spark):
     folder = write_ledgers(
         spark,

@@ -56,6 +56,11 @@ def test_each_ledger_is_read_once(spark, name, scans):
     assert len(re.findall(r"^Location: ", text, re.M)) == scans
 
 
+def test_bank_reconciliation_sums_both_sides_without_a_join(spark):
+    text = plan(billing.bank_reconciliation(spark, data_dir()))
+    assert "Join" not in text
+
+
 def test_small_dimensions_are_broadcast(spark):
     text = plan(star.fact_movements(spark, data_dir()))
     assert text.count("BroadcastHashJoin") >= 2
