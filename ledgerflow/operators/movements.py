Bank reconciliation (bank_reconciliation): shuffle the hash of a row as bytes, not as text

Symptom: bank_reconciliation shuffled 399 MB for ledgers of 0.10 GB, most of it to find repeated sales and expenses.
Evidence: that step carries a SHA-256 per row as 64 hexadecimal characters, which hardly compress; for the expenses alone it wrote 185 MB.
Fix: distinct_rows turns the hash into its 32 bytes before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 996 -> 868 s, shuffle 5.08 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 4796 -> 3978 s, shuffle 31.25 -> 20.93 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 5.90 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1026 -> 859 s, shuffle 5.09 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -50,8 +50,9 @@ def distinct_rows(df: DataFrame, **needed: Column) -> DataFrame:
     """The ``needed`` columns of every distinct row of a text ledger.
 
     Rows are told apart by a SHA-256 of all their columns, so long notes are not shuffled.
+    It is shuffled as 32 bytes, half the length of its text, which does not compress.
     """
-    rows = df.select(*[column.alias(name) for name, column in needed.items()], row_hash(df).alias("_fila"))
+    rows = df.select(*[column.alias(name) for name, column in needed.items()], F.unhex(row_hash(df)).alias("_fila"))
     return rows.dropDuplicates(["_fila"]).drop("_fila")
 
 

@@ -61,6 +61,11 @@ def test_bank_reconciliation_sums_both_sides_without_a_join(spark):
     assert "Join" not in text
 
 
+def test_repeated_rows_are_found_by_a_binary_hash(spark):
+    text = plan(billing.expense_payment_postings(spark, data_dir()))
+    assert re.search(r"unhex\(sha2\(.*AS _fila", text)
+
+
 def test_small_dimensions_are_broadcast(spark):
     text = plan(star.fact_movements(spark, data_dir()))
     assert text.count("BroadcastHashJoin") >= 2
